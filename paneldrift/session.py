@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +59,28 @@ def _strip_scheme(path: str) -> str:
 def local_path(path: str) -> str | None:
     """The POSIX path of a local ``path``, or None for a remote file system."""
     return _strip_scheme(path) if _is_local_path(path) else None
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers by adding it as a zipped py-file.
+
+    Needed before any Python task (``mapInPandas``) runs code from the package; done once per
+    application, with the archive written to a fresh folder under the shared directory.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    target = local_path(run_dir(spark, "pyfiles"))
+    if target is None:
+        target = tempfile.mkdtemp(prefix="paneldrift-pyfiles-")
+    archive = os.path.join(target, "paneldrift.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(pkg.rglob("*")):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, path.relative_to(pkg.parent).as_posix())
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
