@@ -84,3 +84,11 @@ def ship_package(spark: SparkSession) -> None:
                 zf.write(path, path.relative_to(pkg.parent).as_posix())
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
