@@ -20,13 +20,30 @@ def edge(lo: Column, hi: Column, i: int, bins: int) -> Column:
     return F.lit(float(i)) * ((hi - lo) / F.lit(float(bins))) + lo
 
 
-def bin_index(x: Column, lo: Column, hi: Column, bins: int) -> Column:
-    """0-based bin of ``x`` (assumed within ``[lo, hi]``) by the rule above."""
+def bin_index_by_edges(x: Column, lo: Column, hi: Column, bins: int) -> Column:
+    """0-based bin of ``x`` (within ``[lo, hi]``): the count of inner edges ``<= x``."""
     count = F.lit(0)
     for i in range(1, bins):
         count = count + F.when(edge(lo, hi, i, bins) <= x, 1).otherwise(0)
     return F.when(lo == hi, F.lit(bins - 1)).otherwise(count).cast("int")
 
 
+def _edge_at(lo: Column, hi: Column, i: Column, bins: int) -> Column:
+    return i.cast("double") * ((hi - lo) / F.lit(float(bins))) + lo
+
+
+def bin_index(x: Column, lo: Column, hi: Column, bins: int) -> Column:
+    """0-based bin of ``x`` (within ``[lo, hi]``) by the rule above, in constant work.
+
+    ``floor((x - lo) / width)`` is within one of the edge count; comparing ``x`` with the edges on
+    either side of that estimate turns it into the exact count of inner edges ``<= x``.
+    """
+    width = (hi - lo) / F.lit(float(bins))
+    est = F.least(F.greatest(F.floor(F.try_divide(x - lo, width)), F.lit(0)), F.lit(bins - 1)).cast("int")
+    up = F.when((est < bins - 1) & (_edge_at(lo, hi, est + 1, bins) <= x), est + 1).otherwise(est)
+    down = F.when((up > 0) & (_edge_at(lo, hi, up, bins) > x), up - 1).otherwise(up)
+    return F.when(lo == hi, F.lit(bins - 1)).otherwise(down).cast("int")
+
+
 def in_range(x: Column, lo: Column, hi: Column) -> Column:
     return (x >= lo) & (x <= hi)

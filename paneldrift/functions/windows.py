@@ -29,11 +29,61 @@ def trail_frame(w: WindowSpec, n: int) -> WindowSpec:
 
 
 def full(agg: Callable[[Column], Column], col: str, w: WindowSpec, n: int) -> Column:
-    """``agg(col)`` over ``full(n)``, NULL unless all ``n`` values are present."""
+    """``agg(col)`` over ``full(n)``, NULL unless all ``n`` values are present.
+
+    This re-aggregates each frame (rows x n work); ``full_mean`` and ``full_std`` are the
+    linear-time forms used by the feature build.
+    """
     frame = full_frame(w, n)
     return F.when(F.count(F.col(col)).over(frame) == n, agg(F.col(col)).over(frame))
 
 
+def _running(c: Column, w: WindowSpec) -> Column:
+    return F.coalesce(F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(0))
+
+
+def _moving(c: Column, w: WindowSpec, rows: int) -> Column:
+    """Sum of ``c`` over this row and the ``rows - 1`` before it, as a difference of running sums."""
+    run = _running(c, w)
+    return run - F.coalesce(F.lag(run, rows).over(w), F.lit(0))
+
+
+def _shift(col: str, w: WindowSpec) -> Column:
+    """A per-entity constant near the values, subtracted before summing to keep precision."""
+    return F.first(F.col(col), ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+
+
+def moving_count(col: str, w: WindowSpec, rows: int) -> Column:
+    return _moving(F.col(col).isNotNull().cast("long"), w, rows)
+
+
+def full_mean(col: str, w: WindowSpec, n: int) -> Column:
+    """Mean over ``full(n)`` from running sums of shifted values; NULL unless ``n`` present."""
+    c = _shift(col, w)
+    total = _moving(F.col(col) - c, w, n)
+    return F.when(moving_count(col, w, n) == n, total / F.lit(float(n)) + c)
+
+
+def full_std(col: str, w: WindowSpec, n: int) -> Column:
+    """Sample standard deviation over ``full(n)`` from running sums of shifted values."""
+    c = _shift(col, w)
+    d = F.col(col) - c
+    s1 = _moving(d, w, n)
+    s2 = _moving(d * d, w, n)
+    var = (s2 - s1 * s1 / F.lit(float(n))) / F.lit(float(n - 1))
+    return F.when(moving_count(col, w, n) == n, F.sqrt(F.greatest(var, F.lit(0.0))))
+
+
+def trail_mean(col: str, w: WindowSpec, n: int) -> Column:
+    """Mean over ``trail(n)`` (``n + 1`` rows, partial frames counted) from running sums."""
+    c = _shift(col, w)
+    total = _moving(F.col(col) - c, w, n + 1)
+    count = moving_count(col, w, n + 1)
+    return F.try_divide(total, count.cast("double")) + c
+
+
 def trail(agg: Callable[[Column], Column], col: str, w: WindowSpec, n: int) -> Column:
     """``agg(col)`` over ``trail(n)``, partial frames counted."""
     return agg(F.col(col)).over(trail_frame(w, n))
@@ -41,8 +91,8 @@ def trail(agg: Callable[[Column], Column], col: str, w: WindowSpec, n: int) -> C
 
 def rolling_zscore(col: str, w: WindowSpec, n: int, eps: float = 1e-9) -> Column:
     """``(x - mean) / (sample std + eps)`` over ``full(n)``, the current row included."""
-    m = full(F.avg, col, w, n)
-    s = full(F.stddev_samp, col, w, n)
+    m = full_mean(col, w, n)
+    s = full_std(col, w, n)
     return (F.col(col) - m) / (s + F.lit(eps))
 
 

@@ -59,6 +59,7 @@ def running_sums(
     bucket: str | None = None,
     prefix: str = "cum_",
     total_prefix: str = "tot_",
+    broadcast_offsets: bool = True,
 ) -> DataFrame:
     """Inclusive running sums of ``sums`` in ``order`` within ``group``, plus group totals.
 
@@ -89,7 +90,8 @@ def running_sums(
         ],
         *[F.sum("_t_" + c).over(Window.partitionBy(*group)).alias(total_prefix + c) for c in sums],
     )
-    out = local.join(offsets, part, "inner")
+    # One offsets row per (group, bucket): bounded by the bucket count the caller chose.
+    out = local.join(F.broadcast(offsets) if broadcast_offsets else offsets, part, "inner")
     return out.select(
         *[c for c in local.columns if not c.startswith("_r_")],
         *[(F.col("_o_" + c) + F.col("_r_" + c)).alias(prefix + c) for c in sums],

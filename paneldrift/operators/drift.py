@@ -167,14 +167,18 @@ def psi_histograms(sc: SampleCounts, bins: int = PSI_BINS) -> DataFrame:
             if i > 0
         ],
     )
-    binned = sc.counts.join(pooled, part, "inner").select(
+    # The ranges hold one row per (group, feature); broadcast them so the large count table is
+    # probed in parallel rather than shipped to a single task.
+    paired = sc.counts.join(F.broadcast(pooled), part, "inner").select(
         *part,
+        "value",
         F.inline(
             F.array(
                 *[
                     F.struct(
                         F.lit(i).alias("k"),
-                        bin_index(F.col("value"), F.col(f"r{i}.lo"), F.col(f"r{i}.hi"), bins).alias("bin"),
+                        F.col(f"r{i}.lo").alias("lo"),
+                        F.col(f"r{i}.hi").alias("hi"),
                         F.col("c0").alias("b"),
                         F.col(f"c{i}").alias("c"),
                     )
@@ -183,11 +187,10 @@ def psi_histograms(sc: SampleCounts, bins: int = PSI_BINS) -> DataFrame:
             )
         ),
     )
-    hist = (
-        binned.where((F.col("b") > 0) | (F.col("c") > 0))
-        .groupBy(*part, "k", "bin")
-        .agg(F.sum("b").alias("base_count"), F.sum("c").alias("cur_count"))
+    binned = paired.where((F.col("b") > 0) | (F.col("c") > 0)).select(
+        *part, "k", bin_index(F.col("value"), F.col("lo"), F.col("hi"), bins).alias("bin"), "b", "c"
     )
+    hist = binned.groupBy(*part, "k", "bin").agg(F.sum("b").alias("base_count"), F.sum("c").alias("cur_count"))
     period_name = F.element_at(F.array(*[F.lit(p) for p in sc.periods]), F.col("k"))
     sizes = pooled.select(
         *part,

@@ -19,9 +19,11 @@ from pyspark.sql import types as T
 from paneldrift.functions.windows import (
     change_ratio,
     entity_window,
-    full,
+    full_mean,
+    full_std,
     rolling_zscore,
     trail,
+    trail_mean,
 )
 from paneldrift.operators.calendars import assign_periods, label_regime
 from paneldrift.schema import (
@@ -95,9 +97,9 @@ def add_base_features(df: DataFrame, key: str = "ticker", time: str = "date") ->
     w = entity_window(key, time)
     df = df.withColumn("daily_return", change_ratio("close", w))
     df = (
-        df.withColumn("volatility_30d", full(F.stddev_samp, "daily_return", w, 30))
-        .withColumn("ma_50", full(F.avg, "close", w, 50))
-        .withColumn("ma_200", full(F.avg, "close", w, 200))
+        df.withColumn("volatility_30d", full_std("daily_return", w, 30))
+        .withColumn("ma_50", full_mean("close", w, 50))
+        .withColumn("ma_200", full_mean("close", w, 200))
     )
     return df.withColumn(
         "golden_cross", F.when(F.col("ma_50") > F.col("ma_200"), 1).otherwise(0).cast("int")
@@ -123,7 +125,7 @@ def add_structured_features(df: DataFrame, key: str = "ticker", time: str = "dat
         df.withColumn("return_zscore", rolling_zscore("daily_return", w, 60))
         .withColumn(
             "volatility_ratio",
-            F.col("volatility_30d") / (full(F.avg, "volatility_30d", w, 120) + F.lit(1e-9)),
+            F.col("volatility_30d") / (full_mean("volatility_30d", w, 120) + F.lit(1e-9)),
         )
         .withColumn("volume_zscore", rolling_zscore("volume", w, 60))
     )
@@ -139,7 +141,7 @@ def add_ticker_features(df: DataFrame, key: str | list[str] = "ticker", time: st
     """momentum_5d, momentum_20d, drawdown and volume_ratio over the rows given."""
     w = entity_window(key, time)
     peak = trail(F.max, "close", w, 30)
-    avg_volume = trail(F.avg, "volume", w, 30)
+    avg_volume = trail_mean("volume", w, 30)
     return (
         df.withColumn("momentum_5d", change_ratio("close", w, 5))
         .withColumn("momentum_20d", change_ratio("close", w, 20))

@@ -44,9 +44,17 @@ def counts_for(
 ) -> drift.SampleCounts:
     if buckets is None:
         buckets = 1 if group == ["ticker"] else auto_buckets(featured)
-    return drift.sample_counts(
+    sc = drift.sample_counts(
         featured, tested_periods(spark, tables_dir), BASELINE, FEATURES, group=group, buckets=buckets
     )
+    return materialize_counts(spark, sc)
+
+
+def materialize_counts(spark: SparkSession, sc: drift.SampleCounts) -> drift.SampleCounts:
+    """Write the per-value sample counts once; KS, PSI and their summaries all read them."""
+    path = run_dir(spark, "sample-counts") + "/counts"
+    write_table(sc.counts, path)
+    return drift.SampleCounts(spark.read.parquet(path), sc.group, sc.periods, sc.bucketed)
 
 
 def ks_statistics(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:

@@ -160,3 +160,20 @@ def test_running_sums_bucketed_equals_plain(spark):
     b = df.withColumn("bk", (F.col("v") / 100).cast("int"))
     bucketed = running_sums(b, ["g"], "v", ["c"], bucket="bk").select("g", "v", "cum_c", "tot_c")
     assert plain.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(plain).count() == 0
+
+
+def test_fast_bin_rule_equals_edge_count(spark):
+    from paneldrift.functions.binning import bin_index, bin_index_by_edges
+
+    df = spark.range(20000).select(
+        (F.col("id") % 97 / 7.0 - 3).alias("lo"),
+        (F.col("id") % 89 / 3.0 + 0.1).alias("span"),
+        (F.col("id") * 0.618 % 1.0).alias("u"),
+    ).select("lo", (F.col("lo") + F.col("span")).alias("hi"), "u")
+    df = df.select("lo", "hi", (F.col("lo") + F.col("u") * (F.col("hi") - F.col("lo"))).alias("x"))
+    edges = df.select("lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(10))).alias("i")).select(
+        "lo", "hi", (F.col("i").cast("double") * ((F.col("hi") - F.col("lo")) / 10.0) + F.col("lo")).alias("x")
+    )
+    both = df.unionByName(edges)
+    diff = both.where(bin_index(F.col("x"), F.col("lo"), F.col("hi"), 10) != bin_index_by_edges(F.col("x"), F.col("lo"), F.col("hi"), 10))
+    assert diff.count() == 0
