@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paneldrift.operators.cumulative import exact_quantile
 from paneldrift.schema import FEATURES
 from paneldrift.session import ship_package
 
@@ -316,15 +317,22 @@ def load_model(spark, path: str, net: Network | None = None) -> TrainedAutoencod
     return TrainedAutoencoder(net, flat, feats, [])
 
 
-def error_summary(errors: DataFrame, baseline: str = "baseline", exclude: tuple[str, ...] = ("unknown",)) -> DataFrame:
-    """Per period: n, mean, population std and interpolated 95th percentile of the error; ratio to baseline."""
+def error_summary(
+    errors: DataFrame, baseline: str = "baseline", exclude: tuple[str, ...] = ("unknown",), buckets: int = 1
+) -> DataFrame:
+    """Per period: n, mean, population std and interpolated 95th percentile of the error; ratio to baseline.
+
+    The percentile is exact and read from running counts (``exact_quantile``); ``buckets`` splits
+    each period's sorted errors into ranges so that no period is sorted in one task.
+    """
     e = errors.where(~F.col("period").isin(*exclude))
-    stats = e.groupBy("period").agg(
+    moments = e.groupBy("period").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("error").alias("mean_error"),
         F.stddev_pop("error").alias("std_error"),
-        F.percentile("error", F.lit(0.95)).alias("p95_error"),
     )
+    p95 = exact_quantile(e, ["period"], "error", 0.95, buckets=buckets, out="p95_error")
+    stats = moments.join(p95, "period")
     base = stats.where(F.col("period") == baseline).select(F.col("mean_error").alias("_base"))
     return stats.join(F.broadcast(base), F.lit(True), "left").select(
         "period", "n", "mean_error", "std_error", "p95_error",

@@ -101,3 +101,40 @@ def running_sums(
 
 def share(count: Column, total: Column) -> Column:
     return F.try_divide(count.cast("double"), total.cast("double"))
+
+
+def exact_quantile(
+    df: DataFrame, group: list[str], value: str, q: float, buckets: int = 1, out: str = "quantile"
+) -> DataFrame:
+    """The ``q`` quantile of ``value`` per group, interpolated linearly between order statistics.
+
+    With ``h = q * (n - 1)`` the result is ``v[floor(h)] + (h - floor(h)) * (v[floor(h) + 1] -
+    v[floor(h)])``. The two order statistics are read from running counts per distinct value
+    (range-bucketed when ``buckets > 1``), so no group is ever buffered in one task.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("cnt"))
+    bucket = None
+    if buckets > 1:
+        splits = quantile_splits(counts, [value], buckets)
+        counts = value_buckets(counts, [value], splits).withColumn(
+            value + "__bucket", F.col(value + "__bucket").cast("int")
+        )
+        bucket = value + "__bucket"
+    cum = running_sums(counts, group, value, ["cnt"], bucket=bucket)
+    n = F.col("tot_cnt")
+    h = F.lit(q) * (n - 1).cast("double")
+    k = F.floor(h).cast("long")
+    k1 = F.least(k + 1, n - 1)
+    before = F.col("cum_cnt") - F.col("cnt")
+
+    def holds(rank: Column) -> Column:
+        return (before <= rank) & (rank < F.col("cum_cnt"))
+
+    agg = cum.groupBy(*group).agg(
+        F.max(F.when(holds(k), F.col(value))).alias("_lo"),
+        F.max(F.when(holds(k1), F.col(value))).alias("_hi"),
+        F.max(h - k.cast("double")).alias("_frac"),
+    )
+    return agg.select(
+        *group, (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias(out)
+    )

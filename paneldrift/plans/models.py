@@ -13,7 +13,7 @@ from paneldrift.operators import autoencoder as ae
 from paneldrift.operators import classifier as clf
 from paneldrift.operators import compare, metrics, scaling
 from paneldrift.operators.calendars import collect_periods
-from paneldrift.plans.drift import BASELINE, period_labels_table, ks_statistics, psi_scores
+from paneldrift.plans.drift import BASELINE, auto_buckets, ks_statistics, period_labels_table, psi_scores
 from paneldrift.plans.pipeline import featured_rows
 from paneldrift.schema import FEATURES
 from paneldrift.session import run_dir
@@ -173,11 +173,14 @@ def reconstruction_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error statistics per period, baseline included; written as JSON."""
-    out = ae.error_summary(reconstruction_errors(spark, tables_dir), BASELINE)
-    path = run_dir(spark, "error-summary")
-    write_table(out, f"{path}/summary")
-    back = spark.read.parquet(f"{path}/summary")
-    write_json(back, f"{path}/summary_json")
+    errors = reconstruction_errors(spark, tables_dir)
+    root = run_dir(spark, "error-summary")
+    write_table(errors, f"{root}/errors")
+    errors = spark.read.parquet(f"{root}/errors")
+    out = ae.error_summary(errors, BASELINE, buckets=auto_buckets(errors))
+    write_table(out, f"{root}/summary")
+    back = spark.read.parquet(f"{root}/summary")
+    write_json(back, f"{root}/summary_json")
     return back
 
 

@@ -177,3 +177,18 @@ def test_fast_bin_rule_equals_edge_count(spark):
     both = df.unionByName(edges)
     diff = both.where(bin_index(F.col("x"), F.col("lo"), F.col("hi"), 10) != bin_index_by_edges(F.col("x"), F.col("lo"), F.col("hi"), 10))
     assert diff.count() == 0
+
+
+def test_exact_quantile_matches_numpy(spark):
+    import numpy as np
+
+    from paneldrift.operators.cumulative import exact_quantile
+
+    rng = np.random.default_rng(9)
+    vals = np.concatenate([rng.exponential(size=997), [0.5] * 40])
+    df = spark.createDataFrame([("a" if i % 3 else "b", float(v)) for i, v in enumerate(vals)], "g string, e double")
+    want = {g: np.percentile(vals[[(i % 3 != 0) == (g == "a") for i in range(len(vals))]], 95) for g in ("a", "b")}
+    for buckets in (1, 6):
+        got = {r["g"]: r["quantile"] for r in exact_quantile(df, ["g"], "e", 0.95, buckets).collect()}
+        assert got["a"] == pytest.approx(want["a"], rel=1e-12)
+        assert got["b"] == pytest.approx(want["b"], rel=1e-12)
