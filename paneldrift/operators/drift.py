@@ -145,8 +145,12 @@ def ks_tests(ks: DataFrame, alpha: float = KS_ALPHA) -> DataFrame:
     return ks.withColumn("p_value", p).withColumn("drift", F.col("p_value") < F.lit(alpha))
 
 
-def psi_histograms(sc: SampleCounts, bins: int = PSI_BINS) -> DataFrame:
-    """Per (group, period, feature, bin): pooled edges, baseline and period counts and shares."""
+def psi_histograms(sc: SampleCounts, bins: int = PSI_BINS, broadcast_ranges: bool = True) -> DataFrame:
+    """Per (group, period, feature, bin): pooled edges, baseline and period counts and shares.
+
+    ``broadcast_ranges`` broadcasts the per-(group, feature) ranges; leave it on only when the
+    groups are few (none, or sectors).
+    """
     cols = sc.count_cols
     part = sc.group + ["feature"]
     ranges = sc.counts.groupBy(*part).agg(
@@ -169,7 +173,7 @@ def psi_histograms(sc: SampleCounts, bins: int = PSI_BINS) -> DataFrame:
     )
     # The ranges hold one row per (group, feature); broadcast them so the large count table is
     # probed in parallel rather than shipped to a single task.
-    paired = sc.counts.join(F.broadcast(pooled), part, "inner").select(
+    paired = sc.counts.join(F.broadcast(pooled) if broadcast_ranges else pooled, part, "inner").select(
         *part,
         "value",
         F.inline(

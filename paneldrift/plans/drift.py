@@ -152,3 +152,17 @@ def approx_ks_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift.approx_ks_statistics(
         featured_rows(spark, tables_dir), tested_periods(spark, tables_dir), BASELINE, FEATURES
     )
+
+
+def ticker_psi_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean PSI over the features per ticker and tested period, against the ticker's own baseline.
+
+    Complements the KS ranking with a binned test; the per-ticker ranges are as many as tickers,
+    so they are joined without a broadcast.
+    """
+    sc = counts_for(spark, featured_rows(spark, tables_dir), tables_dir, group=["ticker"], buckets=1)
+    psi = drift.psi_scores(drift.psi_histograms(sc, broadcast_ranges=False), group=["ticker"])
+    return psi.groupBy("ticker", "period").agg(
+        F.avg("psi").alias("mean_psi"),
+        F.count_if(F.col("drift")).alias("features_drifted"),
+    )

@@ -1,7 +1,8 @@
 """Reference SQL for DuckDB stating what each job returns, over the raw tables as views.
 
-The feature build and the drift samples are shared CTE fragments; each job's own file holds only
-its final SELECT. The text is a test of the Spark jobs, kept beside them.
+The feature build and the drift samples are shared CTE fragments; each job's own file holds its
+final SELECT, preceded by CTEs of its own when it starts with a ``-- ctes`` line. The text is a
+test of the Spark jobs, kept beside them.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 FRAGMENTS = ("panel_ctes", "drift_samples_ctes", "report_ctes")
+OWN_CTES = "-- ctes"
 
 
 def _read(name: str) -> str:
@@ -28,5 +30,9 @@ def reference_sql() -> dict[str, str]:
         name = path.stem
         if name in FRAGMENTS:
             continue
-        out[name] = f"WITH {ctes}\n{path.read_text().strip()}"
+        body = path.read_text().strip()
+        if body.startswith(OWN_CTES):
+            # The file adds CTEs of its own after the shared ones, then its SELECT.
+            body = ",\n" + body[len(OWN_CTES):].lstrip()
+        out[name] = f"WITH {ctes}\n{body}"
     return out
