@@ -333,8 +333,9 @@ def error_summary(
     )
     p95 = exact_quantile(e, ["period"], "error", 0.95, buckets=buckets, out="p95_error")
     stats = moments.join(p95, "period")
-    base = stats.where(F.col("period") == baseline).select(F.col("mean_error").alias("_base"))
-    return stats.join(F.broadcast(base), F.lit(True), "left").select(
+    base = stats.where(F.col("period") == baseline).select("mean_error").first()
+    base_mean = F.lit(base["mean_error"] if base is not None else None).cast("double")
+    return stats.select(
         "period", "n", "mean_error", "std_error", "p95_error",
-        F.try_divide(F.col("mean_error"), F.col("_base")).alias("ratio"),
+        F.try_divide(F.col("mean_error"), base_mean).alias("ratio"),
     )

@@ -50,11 +50,11 @@ def ordered_split(df: DataFrame, frac: float = 0.8, order: tuple[str, ...] = ("d
 def class_weights(train: DataFrame, label: str = "drift_label") -> DataFrame:
     """``n_neg / (n_pos + 1)`` for positive rows, 1 for the others."""
     counts = train.agg(
-        F.count_if(F.col(label) == 0).alias("_neg"), F.count_if(F.col(label) == 1).alias("_pos")
-    )
-    j = train.crossJoin(F.broadcast(counts))
-    w = F.when(F.col(label) == 1, F.col("_neg").cast("double") / (F.col("_pos") + 1)).otherwise(F.lit(1.0))
-    return j.withColumn("weight", w).drop("_neg", "_pos")
+        F.count_if(F.col(label) == 0).alias("neg"), F.count_if(F.col(label) == 1).alias("pos")
+    ).first()
+    positive_weight = counts["neg"] / (counts["pos"] + 1)
+    w = F.when(F.col(label) == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0))
+    return train.withColumn("weight", w)
 
 
 def assembler(features: list[str] = FEATURES) -> VectorAssembler:

@@ -80,11 +80,17 @@ def classification_report(scored: DataFrame, label: str = "drift_label", predict
     pairs = scored.groupBy(F.col(label).cast("int").alias("y"), F.col(prediction).cast("int").alias("p")).agg(
         F.count(F.lit(1)).alias("k")
     )
-    classes = pairs.select(F.col("y").alias("c")).union(pairs.select(F.col("p").alias("c"))).distinct()
-    per = classes.join(pairs, F.lit(True), "left").groupBy("c").agg(
-        F.sum(F.when((F.col("y") == F.col("c")) & (F.col("p") == F.col("c")), F.col("k")).otherwise(0)).alias("tp"),
-        F.sum(F.when(F.col("p") == F.col("c"), F.col("k")).otherwise(0)).alias("pred"),
-        F.sum(F.when(F.col("y") == F.col("c"), F.col("k")).otherwise(0)).alias("support"),
+    # Each (label, prediction) count adds support and hits to its label's class and predictions
+    # to its predicted class.
+    as_label = pairs.select(
+        F.col("y").alias("c"), F.col("k").alias("support"),
+        F.when(F.col("y") == F.col("p"), F.col("k")).otherwise(F.lit(0)).alias("tp"), F.lit(0).cast("long").alias("pred"),
+    )
+    as_pred = pairs.select(
+        F.col("p").alias("c"), F.lit(0).cast("long").alias("support"), F.lit(0).cast("long").alias("tp"), F.col("k").alias("pred"),
+    )
+    per = as_label.unionByName(as_pred).groupBy("c").agg(
+        F.sum("tp").alias("tp"), F.sum("pred").alias("pred"), F.sum("support").alias("support")
     )
     precision = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("pred").cast("double")), F.lit(0.0))
     recall = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("support").cast("double")), F.lit(0.0))

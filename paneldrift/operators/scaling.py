@@ -1,7 +1,7 @@
 """Feature scaling: by the whole table's sample moments, or by a baseline's population moments.
 
-Moments are one aggregate pass; the one-row result is broadcast to every row, so scaling never
-shuffles the table.
+Moments are one aggregate pass whose few numbers the driver reads back and applies as literals,
+so scaling never shuffles or joins the table.
 """
 
 from __future__ import annotations
@@ -25,21 +25,22 @@ def standardize(
 ) -> DataFrame:
     """Centre and scale by the mean and sample std of the kept rows; a zero std gives z = 0.
 
-    Rows with a NULL or NaN feature are skipped.
+    Rows with a NULL or NaN feature are skipped. The 2 x 13 moments are one aggregate, read back
+    as literals.
     """
     kept = _finite_rows(df, features)
     stats = kept.agg(
         *[F.avg(F.col(f).cast("double")).alias(f"m_{i}") for i, f in enumerate(features)],
         *[F.stddev_samp(F.col(f).cast("double")).alias(f"s_{i}") for i, f in enumerate(features)],
-    )
-    j = kept.crossJoin(F.broadcast(stats))
-    z = [
-        F.when(F.col(f"s_{i}") > 0, (F.col(f).cast("double") - F.col(f"m_{i}")) / F.col(f"s_{i}"))
-        .otherwise(F.lit(0.0))
-        .alias(f)
-        for i, f in enumerate(features)
-    ]
-    return j.select(*keys, *z)
+    ).first()
+    z = []
+    for i, f in enumerate(features):
+        m, sd = stats[f"m_{i}"], stats[f"s_{i}"]
+        if m is None or sd is None or not sd > 0:
+            z.append(F.lit(0.0).alias(f))
+        else:
+            z.append(((F.col(f).cast("double") - F.lit(m)) / F.lit(sd)).alias(f))
+    return kept.select(*keys, *z)
 
 
 def baseline_moments(
@@ -64,21 +65,24 @@ def baseline_moments(
     return wide.where(F.col("n") > 0).select("n", F.inline(F.array(*entries)))
 
 
+def collect_moments(moments: DataFrame | list[dict]) -> dict[str, tuple[float, float]]:
+    """Feature -> (mean, std) from a moments table (one row per feature)."""
+    rows = moments if isinstance(moments, list) else [r.asDict() for r in moments.collect()]
+    return {r["feature"]: (r["mean"], r["std"]) for r in rows}
+
+
 def apply_moments(
     df: DataFrame,
-    moments: DataFrame,
+    moments: DataFrame | list[dict] | dict[str, tuple[float, float]],
     features: list[str] = FEATURES,
     keep: tuple[str, ...] = ("ticker", "date", "period"),
 ) -> DataFrame:
-    """z = (x - mean) / std per feature with the given moments (one row per feature)."""
-    wide = moments.agg(
-        *[F.first(F.when(F.col("feature") == f, F.col("mean")), ignorenulls=True).alias(f"m_{i}") for i, f in enumerate(features)],
-        *[F.first(F.when(F.col("feature") == f, F.col("std")), ignorenulls=True).alias(f"s_{i}") for i, f in enumerate(features)],
-        F.count(F.lit(1)).alias("_k"),
-    ).where(F.col("_k") > 0)
-    j = df.crossJoin(F.broadcast(wide))
-    z = [((F.col(f).cast("double") - F.col(f"m_{i}")) / F.col(f"s_{i}")).alias(f) for i, f in enumerate(features)]
-    return j.select(*keep, *z)
+    """z = (x - mean) / std per feature with the given moments; none given means no rows."""
+    m = moments if isinstance(moments, dict) else collect_moments(moments)
+    if any(f not in m for f in features):
+        return df.select(*keep, *[F.col(f).cast("double").alias(f) for f in features]).limit(0)
+    z = [((F.col(f).cast("double") - F.lit(m[f][0])) / F.lit(m[f][1])).alias(f) for f in features]
+    return df.select(*keep, *z)
 
 
 def baseline_scale(

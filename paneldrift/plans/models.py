@@ -62,8 +62,10 @@ def _classifier_path(spark: SparkSession, tables_dir: str, rounds: int) -> str:
         rows = train.withColumn("is_validation", F.lit(False)).unionByName(
             val.withColumn("is_validation", F.lit(True)), allowMissingColumns=True
         )
-        model = clf.fit_classifier(rows, FEATURES, max_iter=rounds)
         root = run_dir(spark, "classifier")
+        # Boosting passes over its input once per round: fit on a written table, not the lineage.
+        write_table(rows.select(*FEATURES, "drift_label", "weight", "is_validation"), f"{root}/training_rows")
+        model = clf.fit_classifier(spark.read.parquet(f"{root}/training_rows"), FEATURES, max_iter=rounds)
         clf.save_classifier(spark, model, root, FEATURES)
         _CLASSIFIERS[key] = root
     return _CLASSIFIERS[key]
@@ -149,8 +151,9 @@ def autoencoder_path(spark: SparkSession, tables_dir: str, epochs: int = AUTOENC
 
 
 def load_autoencoder(spark: SparkSession, tables_dir: str):
+    """The trained network and its baseline moments (feature -> (mean, std)), read once."""
     root = autoencoder_path(spark, tables_dir)
-    return ae.load_model(spark, root), spark.read.parquet(f"{root}/scaler")
+    return ae.load_model(spark, root), scaling.collect_moments(spark.read.parquet(f"{root}/scaler"))
 
 
 def train_autoencoder(spark: SparkSession, tables_dir: str) -> DataFrame:
