@@ -3,8 +3,8 @@
 All per-ticker features are window functions over ``Window.partitionBy(ticker).orderBy(date)``.
 A ticker's partition holds at most one row per trading day (about 6,500 over 25 years), however
 many tickers the panel has, so these windows are bounded per task and never meet a hot key. The
-chain of windows with filters between them plans as a single exchange on ticker: the load-log
-reduction and the sector as-of lookup are done inside that same partitioning.
+load-log reduction pre-aggregates copies before its shuffle; the chain of windows with filters
+between them (sector as-of lookup included) then plans as a single exchange on ticker.
 
 Cross-sectional means by (sector, day) are a partial aggregate whose result is bounded by
 sectors x trading days, joined back to the rows.
@@ -69,11 +69,13 @@ def _carry_sector(u: DataFrame, time: str) -> DataFrame:
 
 
 def clean_bars_with_sector(bars: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Load log -> current complete bars with their sector, in one ticker-partitioned pass.
+    """Load log -> current complete bars with their sector.
 
-    Classification rows ride along with the bars through one hash exchange on ticker; the
-    load-log reduction (greatest ``loaded_at`` per ticker and day) and the as-of lookup both run
-    inside that partitioning, and the windows of the feature build reuse it.
+    Classification rows ride along with the bars. The load-log reduction (greatest ``loaded_at``
+    per ticker and day) is a hash aggregate with map-side partial aggregation, so any number of
+    redelivered copies of one bar collapse before they are shuffled. Only the reduced rows, at
+    most one per ticker and day, are then exchanged by ticker for the as-of lookup and the windows
+    of the feature build, which all share that one partitioning.
     """
     b = prepare_bars(bars).withColumn("_kind", F.lit(1)).withColumn(
         "_sector", F.lit(None).cast(_SECTOR_T)
@@ -86,7 +88,7 @@ def clean_bars_with_sector(bars: DataFrame, sectors: DataFrame) -> DataFrame:
         F.lit(0).alias("_kind"),
         F.struct("sector").alias("_sector"),
     )
-    u = b.unionByName(s).repartition("ticker")
+    u = b.unionByName(s)
     latest = latest_versions(u, ["ticker", "date", "_kind"], "loaded_at", PRICE_FIELDS + ["_sector"])
     kept = latest.where((F.col("_kind") == 0) | complete_mask())
     return _carry_sector(kept, "date").select("ticker", "date", *PRICE_FIELDS, "sector")

@@ -45,7 +45,7 @@ def complete_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bars_with_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete current bars with the sector in effect for their ticker on the day."""
     complete = bar_ops.complete_bars(
-        bar_ops.latest_bars(read_table(spark, tables_dir, "bars"), cluster_by_ticker=True)
+        bar_ops.latest_bars(read_table(spark, tables_dir, "bars"))
     )
     out = features.attach_sector(complete, read_table(spark, tables_dir, "sectors"))
     return out.select("ticker", "date", *PRICE_FIELDS, "sector")

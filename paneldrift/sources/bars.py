@@ -48,8 +48,10 @@ def latest_versions(
 def latest_bars(bars: DataFrame, cluster_by_ticker: bool = False) -> DataFrame:
     """Current version of each (ticker, date) of the load log, NaN turned into NULL.
 
-    With ``cluster_by_ticker`` the log is hash-partitioned by ticker before the reduction, so a
-    following ``Window.partitionBy("ticker")`` needs no second shuffle.
+    The reduction pre-aggregates map-side, so repeated copies of a bar never reach one task
+    together. ``cluster_by_ticker`` instead hash-partitions the raw log by ticker first, saving the
+    exchange a following ``Window.partitionBy("ticker")`` would add; use it only when no bar can
+    be delivered a very large number of times.
     """
     prepared = prepare_bars(bars)
     if cluster_by_ticker:

@@ -9,12 +9,14 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_panel_stages_shuffle_once(spark, small):
+def test_panel_stages_pre_aggregate_then_shuffle_by_ticker_once(spark, small):
     t = {n: read_table(spark, small, n) for n in ("bars", "sectors", "regimes", "periods")}
     df = panel_stages(t["bars"], t["sectors"], collect_regimes(t["regimes"]), collect_periods(t["periods"]))
     text = plan_text(df)
-    assert text.count("Exchange hashpartitioning(ticker") == 1
-    assert "Exchange" not in text.replace("Exchange hashpartitioning(ticker", "")
+    exchanges = [line for line in text.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    assert sum("hashpartitioning(ticker#" in e and "date" not in e for e in exchanges) == 1
+    assert "partial_max" in text
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text
 
 

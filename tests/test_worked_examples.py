@@ -192,3 +192,18 @@ def test_exact_quantile_matches_numpy(spark):
         got = {r["g"]: r["quantile"] for r in exact_quantile(df, ["g"], "e", 0.95, buckets).collect()}
         assert got["a"] == pytest.approx(want["a"], rel=1e-12)
         assert got["b"] == pytest.approx(want["b"], rel=1e-12)
+
+
+def test_point_ks_matches_brute_force_with_buckets(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    base = np.concatenate([rng.normal(size=300).round(2), np.zeros(50)])
+    reqs = np.concatenate([rng.normal(0.5, 2, size=120).round(2), np.zeros(40), base[:20], [99.0, -99.0]])
+    prof = _profile(spark, base)
+    req = spark.createDataFrame([(i, [float(x)]) for i, x in enumerate(reqs)], "request_id long, features array<double>")
+    want = {i: max((base < x).sum(), (base > x).sum()) / len(base) for i, x in enumerate(reqs)}
+    for buckets in (1, 5):
+        got = {r["request_id"]: r["ks_score"] for r in scoring.point_ks(req, prof, buckets=buckets).collect()}
+        assert got.keys() == want.keys()
+        assert all(abs(got[i] - want[i]) < 1e-12 for i in want)
