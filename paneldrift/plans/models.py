@@ -88,7 +88,8 @@ def drift_periods(spark: SparkSession, tables_dir: str) -> list[str]:
 
 def classifier_period_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, mean drift probability and ROC AUC of the classifier per drift period; written."""
-    out = metrics.evaluate_by_period(classifier_predictions(spark, tables_dir), drift_periods(spark, tables_dir))
+    scored = classifier_predictions(spark, tables_dir)
+    out = metrics.evaluate_by_period(scored, drift_periods(spark, tables_dir), buckets=auto_buckets(scored))
     path = _classifier_path(spark, tables_dir, CLASSIFIER_ROUNDS) + "/period_metrics"
     write_table(out, path)
     return spark.read.parquet(path).select("period", "rows", "mean_probability", "auc")
@@ -117,7 +118,7 @@ def train_drift_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _feature_score(spark: SparkSession, tables_dir: str, feature: str) -> DataFrame:
     rows = featured_rows(spark, tables_dir).where(F.col("drift_label").isin(0, 1))
     counts = metrics.score_counts(rows.withColumn("_s", F.round(F.col(feature), 9)), "_s", "drift_label", "period")
-    return metrics.ranking_metrics(metrics.with_overall(counts, "period"), ["period"])
+    return metrics.ranking_metrics(metrics.with_overall(counts, "period"), ["period"], buckets=auto_buckets(rows))
 
 
 def feature_score_auc(spark: SparkSession, tables_dir: str, feature: str = "volatility_ratio") -> DataFrame:
