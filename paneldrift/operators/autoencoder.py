@@ -6,10 +6,11 @@ Adam (beta 0.9 / 0.999, eps 1e-8) on mean squared error over shuffled mini-batch
 
 Training is federated averaging (McMahan et al., 2017): the rows are hash-partitioned and sorted
 once; in each round every partition starts from the shared weights and Adam state, trains
-``local_epochs`` epochs over its own rows inside one ``mapInPandas`` task, and returns its weights;
-the driver averages them weighted by rows. The driver only ever holds the model's parameters (a
-few thousand numbers per partition). Shuffles and dropout masks are seeded by
-(seed, epoch, partition), so a run repeats exactly. Scoring is a ``mapInPandas`` pass with the
+``local_epochs`` epochs over its own rows inside one ``mapInPandas`` task, and emits its weights,
+Adam moments and losses as (kind, position, value) rows. A grouped aggregate sums each position
+over the partitions, weighted by rows and in partition order, so the driver only ever receives one
+model's worth of numbers however many partitions train. Shuffles and dropout masks are seeded by
+(seed, epoch, partition), and sums run in a fixed order, so a run repeats exactly. Scoring is a ``mapInPandas`` pass with the
 weights shipped in the closure.
 """
 
@@ -164,10 +165,7 @@ def train_local(
     return state, history
 
 
-_ROUND_SCHEMA = (
-    "part int, rows long, steps long, params array<double>, m array<double>, v array<double>, "
-    "loss_sums array<double>, batches array<long>"
-)
+_ROUND_SCHEMA = "part int, kind string, pos int, value double"
 
 
 @dataclass
@@ -216,6 +214,7 @@ def fit_autoencoder(
 
 
 def _train_round(data, net, state, round_epochs, batch_size, lr, seed, features):
+    """One round of local training on every partition, summed position by position in Spark."""
     params, m, v, t = state.params, state.m, state.v, state.t
 
     def run(batches):
@@ -230,35 +229,58 @@ def _train_round(data, net, state, round_epochs, batch_size, lr, seed, features)
             return
         local = AdamState(params.copy(), m.copy(), v.copy(), t)
         local, hist = train_local(net, local, x, round_epochs, batch_size, lr, seed, part)
+        n = float(len(x))
+        pieces = [
+            ("params", local.params * n),
+            ("m", local.m * n),
+            ("v", local.v * n),
+            ("loss", np.array([h[0] for h in hist], dtype=np.float64)),
+            ("batches", np.array([h[1] for h in hist], dtype=np.float64)),
+            ("steps", np.array([(local.t - t) * n])),
+            ("rows", np.array([n])),
+            ("partitions", np.array([1.0])),
+        ]
         yield pd.DataFrame(
             {
-                "part": [part],
-                "rows": [len(x)],
-                "steps": [local.t - t],
-                "params": [local.params],
-                "m": [local.m],
-                "v": [local.v],
-                "loss_sums": [np.array([h[0] for h in hist])],
-                "batches": [np.array([h[1] for h in hist], dtype=np.int64)],
+                "part": np.int32(part),
+                "kind": np.concatenate([np.repeat(k, len(a)) for k, a in pieces]),
+                "pos": np.concatenate([np.arange(len(a), dtype=np.int32) for _, a in pieces]),
+                "value": np.concatenate([a for _, a in pieces]),
             }
         )
 
-    return data.mapInPandas(run, _ROUND_SCHEMA).collect()
+    ordered = F.array_sort(F.collect_list(F.struct("part", "value")))
+    total = F.aggregate(ordered, F.lit(0.0), lambda acc, s: acc + s["value"])
+    return (
+        data.mapInPandas(run, _ROUND_SCHEMA)
+        .groupBy("kind", "pos")
+        .agg(total.alias("total"))
+        .collect()
+    )
 
 
 def _average(rows, state: AdamState, round_epochs):
-    weights = np.array([r["rows"] for r in rows], dtype=np.float64)
-    weights = weights / weights.sum()
-    params = sum(w * np.asarray(r["params"]) for w, r in zip(weights, rows))
-    m = sum(w * np.asarray(r["m"]) for w, r in zip(weights, rows))
-    v = sum(w * np.asarray(r["v"]) for w, r in zip(weights, rows))
-    steps = int(round(sum(w * r["steps"] for w, r in zip(weights, rows))))
+    sums: dict[str, dict[int, float]] = {}
+    for r in rows:
+        sums.setdefault(r["kind"], {})[r["pos"]] = r["total"]
+
+    def vector(kind: str, size: int) -> np.ndarray:
+        got = sums.get(kind, {})
+        return np.array([got.get(i, 0.0) for i in range(size)], dtype=np.float64)
+
+    n_rows = sums["rows"][0]
+    size = state.params.size
+    params = vector("params", size) / n_rows
+    m = vector("m", size) / n_rows
+    v = vector("v", size) / n_rows
+    steps = int(round(sums["steps"][0] / n_rows))
+    partitions = int(round(sums["partitions"][0]))
     history = []
     for k, epoch in enumerate(round_epochs):
-        loss = sum(r["loss_sums"][k] for r in rows)
-        batches = sum(r["batches"][k] for r in rows)
+        loss = sums["loss"][k]
+        batches = sums["batches"][k]
         history.append(
-            {"epoch": epoch + 1, "loss": loss / batches, "batches": int(batches), "partitions": len(rows)}
+            {"epoch": epoch + 1, "loss": loss / batches, "batches": int(batches), "partitions": partitions}
         )
     return AdamState(params, m, v, state.t + steps), history
 
