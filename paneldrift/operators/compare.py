@@ -33,7 +33,7 @@ def period_means(ks: DataFrame, psi: DataFrame, labels: DataFrame) -> DataFrame:
     """Per tested period: mean D and mean PSI over features, with the period's label."""
     k = ks.groupBy("period").agg(F.avg("ks_statistic").alias("mean_ks_statistic"))
     p = psi.groupBy("period").agg(F.avg("psi").alias("mean_psi"))
-    return k.join(p, "period").join(F.broadcast(labels.select("period", "drift_label")), "period")
+    return k.join(p, "period").join(labels.select("period", "drift_label"), "period")
 
 
 def normalize_scores(scores: DataFrame) -> DataFrame:

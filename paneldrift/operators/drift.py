@@ -281,7 +281,7 @@ def drift_summary(
         "drift_detected_psi", F.col("pct_features_drift_psi") > 0.5
     )
     if labels is not None:
-        out = out.join(F.broadcast(labels.select("period", "drift_label")), "period", "left")
+        out = out.join(labels.select("period", "drift_label"), "period", "left")
     return out
 
 

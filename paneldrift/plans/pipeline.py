@@ -23,7 +23,7 @@ from paneldrift.operators.features import (
     sector_day_means,
 )
 from paneldrift.schema import BASE_COLUMNS, STRUCTURED_COLUMNS
-from paneldrift.session import run_dir
+from paneldrift.session import broadcast_threshold, run_dir
 from paneldrift.sources.sinks import write_splits, write_table
 from paneldrift.sources.tables import read_table
 
@@ -42,15 +42,6 @@ class FeatureTables:
         return spark.read.parquet(getattr(self, name))
 
 
-def broadcast_threshold(spark: SparkSession) -> int:
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        value = int(str(raw).lower().rstrip("b"))
-    except ValueError:
-        value = 10 * 1024 * 1024
-    return value
-
-
 def build_feature_tables(
     spark: SparkSession,
     bars: DataFrame,

@@ -92,3 +92,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's broadcast-join size limit in bytes; a side is broadcast only below it."""
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    try:
+        value = int(str(raw).lower().rstrip("b"))
+    except ValueError:
+        value = 10 * 1024 * 1024
+    return value
