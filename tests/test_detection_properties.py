@@ -1,4 +1,4 @@
-"""The reference project's own checks, seeded, run through this library's operators."""
+"""Basic detection properties with fixed seeds: shifted samples are flagged, stable ones are not."""
 
 import numpy as np
 import pytest
@@ -59,9 +59,8 @@ def test_feature_count():
     assert len(FEATURES) == 13
 
 
-def test_published_ks_pvalues(spark):
-    from pyspark.sql import functions as F
-
+def test_known_ks_pvalues(spark):
+    # Large-sample KS p-values for two (D, n_baseline, n_current) cases, with their known values.
     cases = [
         (0.011589094530943589, 40664, 0.00048021735223111636),
         (0.016098509841737385, 46092, 4.265963575376768e-08),
@@ -70,4 +69,3 @@ def test_published_ks_pvalues(spark):
     got = [r["p_value"] for r in drift.ks_tests(df).collect()]
     for (_, _, want), p in zip(cases, got):
         assert p == pytest.approx(want, rel=1e-3)
-    assert F is not None
