@@ -8,6 +8,7 @@ then registered as its checkpoint directory.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -68,24 +69,39 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers by adding it as a zipped py-file.
 
     Needed before any Python task (``mapInPandas``) runs code from the package; done once per
-    application, with the archive written to a fresh folder under the shared directory.
+    application. The archive is built in memory and written to a fresh folder under the shared
+    directory, through Hadoop's file system when that directory is not a local path.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     pkg = Path(__file__).resolve().parent
-    target = local_path(run_dir(spark, "pyfiles"))
-    if target is None:
-        target = tempfile.mkdtemp(prefix="paneldrift-pyfiles-")
-    archive = os.path.join(target, "paneldrift.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for path in sorted(pkg.rglob("*")):
             if path.is_file() and "__pycache__" not in path.parts:
                 zf.write(path, path.relative_to(pkg.parent).as_posix())
+    archive = _join(run_dir(spark, "pyfiles"), "paneldrift.zip")
+    local = local_path(archive)
+    if local is not None:
+        Path(local).write_bytes(buf.getvalue())
+    else:
+        _write_remote(spark, archive, buf.getvalue())
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
 
 
+def _write_remote(spark: SparkSession, path: str, data: bytes) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
     jvm = spark.sparkContext._jvm
