@@ -258,6 +258,19 @@ def psi_scores(hist: DataFrame, group: list[str] | None = None, threshold: float
     )
 
 
+def psi_band_counts(psi: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """Per (group, period): features in each PSI band, none (< 0.1), moderate (0.1-0.2) and
+    significant (> 0.2), with the mean PSI."""
+    group = list(group or [])
+    return psi.groupBy(*group, "period").agg(
+        F.count(F.lit(1)).alias("features"),
+        F.count_if(F.col("band") == "none").alias("none"),
+        F.count_if(F.col("band") == "moderate").alias("moderate"),
+        F.count_if(F.col("band") == "significant").alias("significant"),
+        F.avg("psi").alias("mean_psi"),
+    )
+
+
 def drift_summary(
     ks_tested: DataFrame,
     psi: DataFrame,

@@ -154,6 +154,13 @@ def approx_ks_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def period_psi_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tested period, how many features have no, moderate or significant PSI drift."""
+    return drift.psi_band_counts(psi_scores(spark, tables_dir)).select(
+        "period", "features", "none", "moderate", "significant", "mean_psi"
+    )
+
+
 def ticker_psi_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean PSI over the features per ticker and tested period, against the ticker's own baseline.
 
