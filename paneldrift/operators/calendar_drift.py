@@ -44,41 +44,62 @@ def quarter_label(date: Column) -> Column:
 
 
 def sample_value_counts(
-    rows: DataFrame, sample: Column, features: list[str] = FEATURES
+    rows: DataFrame, sample: Column, features: list[str] = FEATURES, group: list[str] | None = None
 ) -> DataFrame:
-    """(sample, feature, value, cnt) over complete rows: each sample's values, unpivoted."""
+    """(sample, group, feature, value, cnt) over complete rows: each sample's values, unpivoted."""
+    group = list(group or [])
     full = complete_rows(rows, features).select(
-        sample.alias("sample"), *[F.col(f).cast("double").alias(f) for f in features]
+        sample.alias("sample"), *group, *[F.col(f).cast("double").alias(f) for f in features]
     )
     long = full.select(
         "sample",
+        *group,
         F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in features])),
     )
-    return long.groupBy("sample", "feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    return long.groupBy("sample", *group, "feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def group_baseline_profile(
+    baseline: DataFrame, group: list[str], features: list[str] = FEATURES
+) -> BaselineProfile:
+    """The baseline summarised per (group, feature): distinct values with counts, size and range.
+
+    Complete rows only, as for the samples; the values table is what ranks are looked up in.
+    """
+    counts = sample_value_counts(baseline, F.lit("baseline"), features, group).drop("sample")
+    summary = counts.groupBy(*group, "feature").agg(
+        F.sum("cnt").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
+    )
+    return BaselineProfile(summary, counts, None, [], list(features))
 
 
 def ks_against_profile(
-    counts: DataFrame, profile: BaselineProfile, buckets: int | None = None
+    counts: DataFrame,
+    profile: BaselineProfile,
+    buckets: int | None = None,
+    group: list[str] | None = None,
 ) -> DataFrame:
-    """Exact KS statistic per (sample, feature) of ``counts`` against the baseline profile."""
+    """Exact KS statistic per (sample, group, feature) of ``counts`` against the baseline profile."""
+    group = list(group or [])
+    keys = [*group, "feature"]
     if buckets is None:
         n = counts.count()
         buckets = max(1, -(-n // (VALUES_PER_BUCKET * len(profile.features))))
-    ranks = baseline_ranks(counts.select("feature", "value"), profile)
+    ranks = baseline_ranks(counts.select(*keys, "value"), profile, group=group)
     splits = long_quantile_splits(counts.select("feature", "value"), buckets)
     located = long_buckets(counts, splits)
-    # The running-sum offsets hold one row per (sample, feature, bucket).
-    samples = counts.select("sample").distinct().count()
-    small = samples * len(profile.features) * buckets * OFFSET_ROW_BYTES <= broadcast_threshold(counts.sparkSession)
+    # The running-sum offsets hold one row per (sample, group, feature, bucket).
+    cells = counts.select("sample", *group).distinct().count()
+    small = cells * len(profile.features) * buckets * OFFSET_ROW_BYTES <= broadcast_threshold(counts.sparkSession)
     cum = running_sums(
-        located, ["sample", "feature"], "value", ["cnt"], bucket="bucket", broadcast_offsets=small
+        located, ["sample", *keys], "value", ["cnt"], bucket="bucket", broadcast_offsets=small
     )
-    j = cum.join(ranks, ["feature", "value"])
+    j = cum.join(ranks, [*keys, "value"])
     nb = F.col("n").cast("double")
     nc = F.col("tot_cnt").cast("double")
     at = F.abs(F.col("le") / nb - F.col("cum_cnt") / nc)
     below = F.abs(F.col("lt") / nb - (F.col("cum_cnt") - F.col("cnt")) / nc)
-    return j.groupBy("sample", "feature").agg(
+    return j.groupBy("sample", *keys).agg(
         F.max(F.greatest(at, below)).alias("ks_statistic"),
         F.first("n").alias("n_baseline"),
         F.first("tot_cnt").alias("n_current"),
@@ -86,30 +107,37 @@ def ks_against_profile(
 
 
 def psi_histograms_against_profile(
-    counts: DataFrame, profile: BaselineProfile, bins: int = PSI_BINS
+    counts: DataFrame,
+    profile: BaselineProfile,
+    bins: int = PSI_BINS,
+    group: list[str] | None = None,
 ) -> DataFrame:
-    """Per (sample, feature, bin): baseline and sample counts and shares on pooled edges."""
-    cur = counts.groupBy("sample", "feature").agg(
+    """Per (sample, group, feature, bin): baseline and sample counts and shares on pooled edges."""
+    group = list(group or [])
+    keys = [*group, "feature"]
+    cells = ["sample", *keys]
+    cur = counts.groupBy(*cells).agg(
         F.min("value").alias("c_lo"), F.max("value").alias("c_hi"), F.sum("cnt").alias("n_current")
     )
-    # One row per (sample, feature): as many as samples times features.
-    ranges = cur.join(F.broadcast(profile.summary.select("feature", "n", "lo", "hi")), "feature").select(
-        "sample", "feature", "n_current", F.col("n").alias("n_baseline"),
+    summary = profile.summary.select(*keys, "n", "lo", "hi")
+    # Without a group the summary holds one row per feature; with one, it grows with the groups.
+    ranges = cur.join(summary if group else F.broadcast(summary), keys).select(
+        *cells, "n_current", F.col("n").alias("n_baseline"),
         F.least("lo", "c_lo").alias("lo"), F.greatest("hi", "c_hi").alias("hi"),
     )
     edges = ranges.select(
-        "sample", "feature",
+        *cells,
         F.posexplode(F.array(*[edge(F.col("lo"), F.col("hi"), i, bins) for i in range(1, bins)])).alias("k", "value"),
     )
-    below = edges.join(baseline_ranks(edges, profile), ["feature", "value"]).select(
-        "sample", "feature", (F.col("k") + 1).alias("k"), "lt"
+    below = edges.join(baseline_ranks(edges, profile, group=group), [*keys, "value"]).select(
+        *cells, (F.col("k") + 1).alias("k"), "lt"
     )
     # Baseline values below each inner edge k (1-based); below edge 0 lie none, below the top all n.
-    per_sample = below.groupBy("sample", "feature").agg(
+    per_cell = below.groupBy(*cells).agg(
         F.map_from_entries(F.collect_list(F.struct("k", "lt"))).alias("below")
     )
-    grid = ranges.join(per_sample, ["sample", "feature"]).select(
-        "sample", "feature", "n_baseline", "n_current", "lo", "hi",
+    grid = ranges.join(per_cell, cells).select(
+        *cells, "n_baseline", "n_current", "lo", "hi",
         F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "below",
     )
     lower = F.when(F.col("bin") == 0, F.lit(0)).otherwise(F.element_at("below", F.col("bin")))
@@ -117,24 +145,28 @@ def psi_histograms_against_profile(
         F.element_at("below", F.col("bin") + 1)
     )
     grid = grid.select(
-        "sample", "feature", "bin", "lo", "hi", "n_baseline", "n_current",
+        *cells, "bin", "lo", "hi", "n_baseline", "n_current",
         (upper - lower).alias("base_count"),
     )
     cur_bins = (
-        counts.join(ranges.select("sample", "feature", "lo", "hi"), ["sample", "feature"])
-        .groupBy("sample", "feature", bin_index(F.col("value"), F.col("lo"), F.col("hi"), bins).alias("bin"))
+        counts.join(ranges.select(*cells, "lo", "hi"), cells)
+        .groupBy(*cells, bin_index(F.col("value"), F.col("lo"), F.col("hi"), bins).alias("bin"))
         .agg(F.sum("cnt").alias("cur_count"))
     )
-    out = grid.join(cur_bins, ["sample", "feature", "bin"], "left").fillna(0, ["cur_count"])
+    out = grid.join(cur_bins, [*cells, "bin"], "left").fillna(0, ["cur_count"])
     return out.select(
-        "sample", "feature", "bin", "lo", "hi", "base_count", "cur_count",
+        *cells, "bin", "lo", "hi", "base_count", "cur_count",
         (F.col("base_count") / F.col("n_baseline") + F.lit(PSI_EPS)).alias("base_share"),
         (F.col("cur_count") / F.col("n_current") + F.lit(PSI_EPS)).alias("cur_share"),
     )
 
 
-def psi_against_profile(counts: DataFrame, profile: BaselineProfile, bins: int = PSI_BINS) -> DataFrame:
-    """PSI, drift flag and band per (sample, feature) against the baseline profile."""
-    hist = psi_histograms_against_profile(counts, profile, bins).withColumnRenamed("sample", "period")
-    return psi_scores(hist).withColumnRenamed("period", "sample")
-
+def psi_against_profile(
+    counts: DataFrame,
+    profile: BaselineProfile,
+    bins: int = PSI_BINS,
+    group: list[str] | None = None,
+) -> DataFrame:
+    """PSI, drift flag and band per (sample, group, feature) against the baseline profile."""
+    hist = psi_histograms_against_profile(counts, profile, bins, group).withColumnRenamed("sample", "period")
+    return psi_scores(hist, group=group).withColumnRenamed("period", "sample")

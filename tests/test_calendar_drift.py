@@ -65,3 +65,24 @@ def test_ks_and_psi_match_brute_force(spark, samples):
 def test_quarter_label(spark):
     df = spark.createDataFrame([("2008-09-30",), ("2008-10-01",)], "d string").select(F.to_date("d").alias("d"))
     assert [r[0] for r in df.select(cd.quarter_label(F.col("d"))).collect()] == ["2008-Q3", "2008-Q4"]
+
+
+def test_grouped_samples_use_their_own_baseline(spark):
+    # Two groups whose baselines differ: each sample is ranked against its own group only.
+    rng = np.random.default_rng(11)
+    data = {
+        "g1": (np.round(rng.normal(0, 1, 120), 1), np.round(rng.normal(0.3, 1, 50), 1)),
+        "g2": (np.round(rng.normal(10, 2, 90), 1), np.array([10.0] * 20 + [30.0])),
+    }
+    rows = []
+    for g, (base, cur) in data.items():
+        rows += [("baseline", "base", g, float(v)) for v in base]
+        rows += [("other", "q1", g, float(v)) for v in cur]
+    df = spark.createDataFrame(rows, "period string, quarter string, sector string, a double")
+    profile = cd.group_baseline_profile(df.where(F.col("period") == "baseline"), ["sector"], ["a"])
+    counts = cd.sample_value_counts(df.where(F.col("period") != "baseline"), F.col("quarter"), ["a"], ["sector"])
+    ks = {r["sector"]: r["ks_statistic"] for r in cd.ks_against_profile(counts, profile, buckets=2, group=["sector"]).collect()}
+    psi = {r["sector"]: r["psi"] for r in cd.psi_against_profile(counts, profile, group=["sector"]).collect()}
+    for g, (base, cur) in data.items():
+        assert ks[g] == pytest.approx(brute_ks(base, cur), abs=1e-12)
+        assert psi[g] == pytest.approx(brute_psi(base, cur), rel=1e-9, abs=1e-12)
