@@ -16,6 +16,7 @@ from paneldrift.plans.pipeline import (
     base_rows,
     build_from_dir,
     featured_rows,
+    remember_feature_tables,
     structured_rows,
 )
 from paneldrift.schema import BASE_COLUMNS, FEATURED_COLUMNS, FEATURES, PRICE_FIELDS, STRUCTURED_COLUMNS
@@ -92,12 +93,14 @@ def build_structured_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_featured_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the feature build and return the written featured table."""
-    return build_from_dir(spark, tables_dir, "featured").read(spark, "featured").select(*FEATURED_COLUMNS)
+    tables = remember_feature_tables(spark, tables_dir, build_from_dir(spark, tables_dir, "featured"))
+    return tables.read(spark, "featured").select(*FEATURED_COLUMNS)
 
 
 def featured_from_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole build in one job: base, structured, featured and featured splits, all written."""
     tables = build_from_dir(spark, tables_dir, "featured-from-bars", featured_splits=True)
+    remember_feature_tables(spark, tables_dir, tables)
     return tables.read(spark, "featured").select(*FEATURED_COLUMNS)
 
 

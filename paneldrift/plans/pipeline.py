@@ -109,3 +109,13 @@ def base_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def structured_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_tables(spark, tables_dir).read(spark, "structured")
+
+
+def remember_feature_tables(spark: SparkSession, tables_dir: str, tables: FeatureTables) -> FeatureTables:
+    """Make freshly written feature tables the session's tables for ``tables_dir``.
+
+    Jobs that run the whole build themselves record what they wrote, so later jobs of the
+    session read those tables instead of building them again.
+    """
+    _BUILT[(spark.sparkContext.applicationId, tables_dir)] = tables
+    return tables
