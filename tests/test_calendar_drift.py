@@ -86,3 +86,25 @@ def test_grouped_samples_use_their_own_baseline(spark):
     for g, (base, cur) in data.items():
         assert ks[g] == pytest.approx(brute_ks(base, cur), abs=1e-12)
         assert psi[g] == pytest.approx(brute_psi(base, cur), rel=1e-9, abs=1e-12)
+
+
+@pytest.mark.parametrize("buckets", [1, 2, 5])
+def test_baseline_ranks_match_searchsorted(spark, buckets):
+    rng = np.random.default_rng(20 + buckets)
+    base = {"a": rng.integers(0, 15, 200).astype(float), "b": np.round(rng.normal(size=150), 2)}
+    probes = {"a": np.array([-1.0, 0.0, 7.0, 7.5, 14.0, 20.0]), "b": np.concatenate([base["b"][:20], [-9.0, 9.0]])}
+    rows = [("baseline", "a", float(v)) for v in base["a"]] + [("baseline", "b", float(v)) for v in base["b"]]
+    long = spark.createDataFrame(rows, "period string, feature string, value double")
+    counts = long.groupBy("feature", "value").count().withColumnRenamed("count", "cnt")
+    summary = counts.groupBy("feature").agg(F.sum("cnt").alias("n"))
+    profile = scoring.BaselineProfile(summary, counts, None, [], ["a", "b"])
+    probe_df = spark.createDataFrame(
+        [(f, float(v)) for f, vs in probes.items() for v in vs], "feature string, value double"
+    )
+    got = {(r["feature"], r["value"]): (r["lt"], r["le"], r["n"]) for r in scoring.baseline_ranks(probe_df, profile, buckets).collect()}
+    for f, vs in probes.items():
+        sorted_base = np.sort(base[f])
+        for v in vs:
+            lt = int(np.searchsorted(sorted_base, v, side="left"))
+            le = int(np.searchsorted(sorted_base, v, side="right"))
+            assert got[(f, float(v))] == (lt, le, len(sorted_base))
