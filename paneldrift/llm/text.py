@@ -110,6 +110,15 @@ def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return group, np.arange(len(group)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def sequence_hashes(words: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A hash of each run of words from ``left`` up to ``right``, at least one word long; runs don't overlap."""
+    if not len(left):
+        return np.zeros(0, np.uint64)
+    edges = np.stack([left, right], 1).ravel()
+    weighted = np.append(words * _power(_BASE, len(words)), np.uint64(0))
+    return mix(np.add.reduceat(weighted, edges)[::2] * _power(_INVERSE, len(words))[left])
+
+
 def shingles(words: np.ndarray, starts: np.ndarray, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every ``width`` consecutive words of each text, and where each text's begin.
 
