@@ -27,7 +27,7 @@ from paneldrift.session import ship_package
 
 #: A template in at least so many documents is boilerplate.
 MIN_DOCUMENTS = 10
-#: Shorter lines are too general to tell boilerplate from prose, and stay.
+#: Lines with fewer words without a digit are too general to tell boilerplate from prose, and stay.
 MIN_WORDS = 4
 #: Leading words that decide the leaf, after the number of words.
 DEPTH = 3
@@ -48,12 +48,14 @@ def line_keys(column: pa.Array) -> tuple[np.ndarray, ...]:
     data, starts = text_bytes(column)
     begin, end, lines = line_bounds(data, starts)
     words, _, at = word_hashes(data, starts, SPACED)
+    fixed = np.zeros(len(at) + 1, np.int64)
     if len(at):
         digits = np.add.reduceat((data >= 48) & (data < 58), at, dtype=np.int32)
         words[digits > 0] = 1
+        fixed[1:] = np.cumsum(digits == 0)
     text, number = spread(np.diff(lines))
     left, right = np.searchsorted(at, begin), np.searchsorted(at, end)
-    long = right - left >= MIN_WORDS
+    long = fixed[right] - fixed[left] >= MIN_WORDS
     text, number, begin, end, left, right = (x[long] for x in (text, number, begin, end, left, right))
     lead = (right - left).astype(np.uint64)
     for i in range(DEPTH):

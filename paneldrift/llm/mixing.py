@@ -3,8 +3,8 @@
 Each document of a source is expected as often as the source's target is of its size. Documents are laid
 in a row, their expected copies are summed up, one random offset is added, and a document is taken
 once for every whole number that its stretch crosses. Its copies thus never differ by one or more from
-what is expected. Long and short documents alternate in runs by size, which keeps the words
-taken near the target as well.
+what is expected. Documents are laid out by size, and of some random offsets that is used which brings the words
+taken nearest to the target.
 
 Only DataFrame functions are used. A source with very many documents is laid out in runs of bounded
 size, each of which continues the sum of the one before.
