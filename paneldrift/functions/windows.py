@@ -48,13 +48,32 @@ def _moving(c: Column, w: WindowSpec, rows: int) -> Column:
     return run - F.coalesce(F.lag(run, rows).over(w), F.lit(0))
 
 
+def _finite(col: str) -> Column:
+    """The value, or NULL if it is infinite or NaN: one such value would spoil every later running sum."""
+    return F.when(F.abs(F.col(col)) < F.lit(float("inf")), F.col(col))
+
+
 def _shift(col: str, w: WindowSpec) -> Column:
     """A per-entity constant near the values, subtracted before summing to keep precision."""
-    return F.first(F.col(col), ignorenulls=True).over(
+    return F.first(_finite(col), ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
 
 
+# Frames hold fewer rows than this, so counts of three kinds of values fit into one running sum.
+_KIND = 1 << 20
+
+
+def _with_infinite(col: str, w: WindowSpec, rows: int, finite: Column) -> Column:
+    """``finite`` for frames of finite values, else their mean: infinite, or NaN for mixed signs or a NaN."""
+    c, inf = F.col(col), float("inf")
+    kinds = _moving(F.when(c == inf, F.lit(1)).when(c == -inf, F.lit(_KIND)).when(F.isnan(c), F.lit(_KIND * _KIND)), w, rows)
+    return (
+        F.when(kinds == 0, finite).when(kinds < _KIND, F.lit(inf))
+        .when((kinds < _KIND * _KIND) & (kinds % _KIND == 0), F.lit(-inf)).otherwise(F.lit(float("nan")))
+    )
+
+
 def moving_count(col: str, w: WindowSpec, rows: int) -> Column:
     return _moving(F.col(col).isNotNull().cast("long"), w, rows)
 
@@ -62,26 +81,27 @@ def moving_count(col: str, w: WindowSpec, rows: int) -> Column:
 def full_mean(col: str, w: WindowSpec, n: int) -> Column:
     """Mean over ``full(n)`` from running sums of shifted values; NULL unless ``n`` present."""
     c = _shift(col, w)
-    total = _moving(F.col(col) - c, w, n)
-    return F.when(moving_count(col, w, n) == n, total / F.lit(float(n)) + c)
+    mean = _moving(_finite(col) - c, w, n) / F.lit(float(n)) + c
+    return F.when(moving_count(col, w, n) == n, _with_infinite(col, w, n, mean))
 
 
 def full_std(col: str, w: WindowSpec, n: int) -> Column:
-    """Sample standard deviation over ``full(n)`` from running sums of shifted values."""
-    c = _shift(col, w)
-    d = F.col(col) - c
+    """Sample standard deviation over ``full(n)`` from running sums; NaN if a value is not finite."""
+    d = _finite(col) - _shift(col, w)
     s1 = _moving(d, w, n)
     s2 = _moving(d * d, w, n)
     var = (s2 - s1 * s1 / F.lit(float(n))) / F.lit(float(n - 1))
-    return F.when(moving_count(col, w, n) == n, F.sqrt(F.greatest(var, F.lit(0.0))))
+    finite = _moving(_finite(col).isNotNull().cast("long"), w, n) == n
+    std = F.when(finite, F.sqrt(F.greatest(var, F.lit(0.0)))).otherwise(F.lit(float("nan")))
+    return F.when(moving_count(col, w, n) == n, std)
 
 
 def trail_mean(col: str, w: WindowSpec, n: int) -> Column:
     """Mean over ``trail(n)`` (``n + 1`` rows, partial frames counted) from running sums."""
     c = _shift(col, w)
-    total = _moving(F.col(col) - c, w, n + 1)
+    total = _moving(_finite(col) - c, w, n + 1)
     count = moving_count(col, w, n + 1)
-    return F.try_divide(total, count.cast("double")) + c
+    return _with_infinite(col, w, n + 1, F.try_divide(total, count.cast("double")) + c)
 
 
 def trail(agg: Callable[[Column], Column], col: str, w: WindowSpec, n: int) -> Column:

@@ -25,11 +25,7 @@ def collect_periods(periods: DataFrame, limit: int | None = None) -> list[dict]:
 
 
 def collect_regimes(regimes: DataFrame) -> list[dict]:
-    rows = regimes.select("ord", "before_date", "regime").orderBy("ord").limit(MAX_LITERAL_ROWS + 1)
-    out = [r.asDict() for r in rows.collect()]
-    if len(out) > MAX_LITERAL_ROWS:
-        raise ValueError(f"regime calendar has more than {MAX_LITERAL_ROWS} cuts")
-    return out
+    return [r.asDict() for r in regimes.select("ord", "before_date", "regime").orderBy("ord").collect()]
 
 
 def regime_expr(rows: list[dict], time: Column) -> Column:
@@ -91,7 +87,7 @@ def assign_periods(
         rows = periods
     else:
         rows = collect_periods(periods, limit=MAX_LITERAL_ROWS)
-    if len(rows) <= MAX_LITERAL_ROWS:
+    if isinstance(periods, list) or len(rows) <= MAX_LITERAL_ROWS:
         p = period_expr(rows, F.col(time))
         return df.withColumn("period", p["period"]).withColumn("drift_label", p["drift_label"])
     days = period_days(periods).withColumnRenamed("date", "_day")

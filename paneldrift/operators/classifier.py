@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paneldrift.schema import FEATURES
+from paneldrift.session import run_dir
+from paneldrift.sources.sinks import write_table
 
 # Rows per range partition when numbering rows in a global order.
 ROWS_PER_RANGE = 1_000_000
@@ -20,21 +22,22 @@ ROWS_PER_RANGE = 1_000_000
 def ordered_positions(df: DataFrame, order: list[str], rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """1-based position of each row in the total order ``order`` (which must be unique).
 
-    Rows are range-partitioned and sorted within partitions (a distributed sort); each
-    partition's rows are numbered locally and shifted by the row counts of the partitions before
-    it, a table with one row per partition.
+    Rows are range-partitioned, sorted and numbered within partitions, and written once: a second
+    evaluation would draw other range bounds. Each partition's numbers are then shifted by the row
+    counts of the partitions before it, a table with one row per partition.
     """
-    n = df.count()
-    parts = max(1, math.ceil(n / rows_per_range))
+    spark = df.sparkSession
+    parts = max(1, math.ceil(df.count() / rows_per_range))
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
+    path = run_dir(spark, "ordered-rows") + "/rows"
+    write_table(ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    )
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    ), path)
+    rows = spark.read.parquet(path)
+    sizes = rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(w), F.lit(0)).alias("_offset"))
-    out = ranged.join(F.broadcast(offsets), "_pid")
-    return out.withColumn("position", (F.col("_offset") + F.col("_local") + 1).cast("long")).drop(
+    return rows.join(offsets, "_pid").withColumn("position", (F.col("_offset") + F.col("_local") + 1).cast("long")).drop(
         "_pid", "_local", "_offset"
     )
 
@@ -73,9 +76,12 @@ def fit_classifier(
     subsampling_rate: float = 0.8,
     feature_subset: str = "0.8",
     seed: int = 42,
-    validation_tol: float = 0.01,
+    patience: int = 20,
 ) -> GBTClassificationModel:
-    """Boosted trees on train rows, stopping when validation loss stops improving."""
+    """Boosted trees on train rows, kept up to the round with the least validation loss.
+
+    Rounds after ``patience`` rounds without a lower loss do not count.
+    """
     data = assembler(features).transform(
         rows.select(
             *[F.col(f).cast("double").alias(f) for f in features],
@@ -88,16 +94,31 @@ def fit_classifier(
         featuresCol="features_vec",
         labelCol="label",
         weightCol="weight",
-        validationIndicatorCol="is_validation",
         maxIter=max_iter,
         maxDepth=max_depth,
         stepSize=step_size,
         subsamplingRate=subsampling_rate,
         featureSubsetStrategy=feature_subset,
-        validationTol=validation_tol,
         seed=seed,
     )
-    return gbt.fit(data)
+    train, held_out = data.where("not is_validation"), data.where("is_validation")
+    model = gbt.fit(train)
+    if held_out.isEmpty():
+        return model
+    rounds = best_round(model.evaluateEachIteration(held_out), patience)
+    # The same seed grows the same trees, so a shorter fit is the longer one cut off.
+    return model if rounds == max_iter else gbt.setMaxIter(rounds).fit(train)
+
+
+def best_round(losses: list[float], patience: int) -> int:
+    """1-based round of the least loss before ``patience`` rounds in a row brought no lower one."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            break
+    return best + 1
 
 
 def predict(model: GBTClassificationModel, df: DataFrame, features: list[str] = FEATURES, keep=("ticker", "date", "period", "drift_label")) -> DataFrame:

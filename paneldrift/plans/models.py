@@ -16,13 +16,12 @@ from paneldrift.operators.calendars import collect_periods
 from paneldrift.plans.drift import BASELINE, auto_buckets, ks_statistics, period_labels_table, psi_scores
 from paneldrift.plans.pipeline import featured_rows
 from paneldrift.schema import FEATURES
-from paneldrift.session import run_dir
+from paneldrift.session import run_dir, tables_version
 from paneldrift.sources.sinks import write_json, write_table
 from paneldrift.sources.tables import read_table
 
-# Training sizes used by the registered jobs; the operators default to the full settings.
-AUTOENCODER_EPOCHS = 20
-CLASSIFIER_ROUNDS = 20
+AUTOENCODER_EPOCHS = 50
+CLASSIFIER_ROUNDS = 300
 
 
 def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ _CLASSIFIERS: dict[tuple, str] = {}
 
 
 def _classifier_path(spark: SparkSession, tables_dir: str, rounds: int) -> str:
-    key = (spark.sparkContext.applicationId, tables_dir, rounds)
+    key = (*tables_version(spark, tables_dir), rounds)
     if key not in _CLASSIFIERS:
         split = _baseline_split(spark, tables_dir)
         train = clf.class_weights(split.where(F.col("split") == "train"))
@@ -135,7 +134,7 @@ _AUTOENCODERS: dict[tuple, str] = {}
 
 def autoencoder_path(spark: SparkSession, tables_dir: str, epochs: int = AUTOENCODER_EPOCHS) -> str:
     """Folder of the session's trained autoencoder for ``tables_dir`` (trained on first use)."""
-    key = (spark.sparkContext.applicationId, tables_dir, epochs)
+    key = (*tables_version(spark, tables_dir), epochs)
     if key not in _AUTOENCODERS:
         featured = featured_rows(spark, tables_dir)
         moments = scaling.baseline_moments(featured, FEATURES, BASELINE)

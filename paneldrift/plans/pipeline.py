@@ -23,7 +23,7 @@ from paneldrift.operators.features import (
     sector_day_means,
 )
 from paneldrift.schema import BASE_COLUMNS, STRUCTURED_COLUMNS
-from paneldrift.session import broadcast_threshold, run_dir
+from paneldrift.session import broadcast_threshold, run_dir, tables_version
 from paneldrift.sources.sinks import write_splits, write_table
 from paneldrift.sources.tables import read_table
 
@@ -88,12 +88,12 @@ def build_from_dir(
     )
 
 
-_BUILT: dict[tuple[str, str], FeatureTables] = {}
+_BUILT: dict[tuple, FeatureTables] = {}
 
 
 def feature_tables(spark: SparkSession, tables_dir: str) -> FeatureTables:
     """The session's materialised feature tables for ``tables_dir``, built on first use."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = tables_version(spark, tables_dir)
     if key not in _BUILT:
         _BUILT[key] = build_from_dir(spark, tables_dir)
     return _BUILT[key]
@@ -117,5 +117,5 @@ def remember_feature_tables(spark: SparkSession, tables_dir: str, tables: Featur
     Jobs that run the whole build themselves record what they wrote, so later jobs of the
     session read those tables instead of building them again.
     """
-    _BUILT[(spark.sparkContext.applicationId, tables_dir)] = tables
+    _BUILT[tables_version(spark, tables_dir)] = tables
     return tables

@@ -110,6 +110,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def tables_version(spark: SparkSession, tables_dir: str) -> tuple:
+    """Application, folder, and the name, size and time of every file in it: changes when a table does."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(tables_dir)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return spark.sparkContext.applicationId, tables_dir, tuple(sorted(found))
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """The session's broadcast-join size limit in bytes; a side is broadcast only below it."""
     raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")

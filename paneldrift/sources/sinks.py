@@ -49,7 +49,8 @@ def split_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     parts = []
     for name, path in paths.items():
         parts.append(
-            spark.read.parquet(path)
+            # An empty split has no files to take the schema from.
+            spark.read.schema("period string, drift_label int").parquet(path)
             .groupBy("period", "drift_label")
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("split"), "period", "drift_label", "rows")
