@@ -110,6 +110,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def tables_version(spark: SparkSession, tables_dir: str) -> tuple:
     """Application, folder, and the name, size and time of every file in it: changes when a table does."""
     jvm = spark.sparkContext._jvm

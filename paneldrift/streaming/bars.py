@@ -1,11 +1,12 @@
 """Keep a table of current bar versions up to date from a stream of bar loads.
 
 Each micro-batch is reduced to its latest version per (ticker, day) and upserted into a Parquet
-table hash-bucketed by ticker: only the buckets the batch touches are read, merged by the greatest
-``loaded_at`` and rewritten with dynamic partition overwrite. The merge is idempotent and
-order-free (a max), so an older load never replaces a newer one, a redelivery changes nothing,
-and a micro-batch replayed after a restart leaves the same table. Progress is checkpointed by the
-streaming query itself.
+table partitioned by year of the trading day and hash bucket of the ticker: only the partitions the
+batch touches are read, merged by the greatest ``loaded_at`` and rewritten with dynamic partition
+overwrite. The merge is idempotent and order-free (a max), so an older load never replaces a newer
+one and a redelivery changes nothing. The merged rows are staged before any partition is replaced: a
+micro-batch that was interrupted while replacing them is finished from its staged copy, which still
+has the rows of partitions that are already gone. Progress is checkpointed by the streaming query.
 """
 
 from __future__ import annotations
@@ -15,15 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paneldrift.schema import BARS_SCHEMA, PRICE_FIELDS
-from paneldrift.session import path_exists
+from paneldrift.session import delete_path, path_exists
 from paneldrift.sources.bars import latest_versions, prepare_bars
 
 TABLE_COLUMNS = ["ticker", "date", *PRICE_FIELDS, "loaded_at"]
-DEFAULT_BUCKETS = 16
+DEFAULT_BUCKETS = 8
+PARTITIONS = ["year", "bucket"]
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("int")
+def _partitioned(rows: DataFrame, buckets: int) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("int")
+    return rows.withColumns({"year": F.year("date"), "bucket": bucket})
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
@@ -36,31 +39,35 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
 def upsert_batch(batch: DataFrame, batch_id: int, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one micro-batch of raw bar loads into the table under ``table``."""
     spark = batch.sparkSession
-    incoming = latest_versions(
-        prepare_bars(batch), ["ticker", "date"], "loaded_at", PRICE_FIELDS
-    ).withColumn("bucket", _bucket(buckets))
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current_path = f"{table}/current"
-    merged = incoming
-    if path_exists(spark, current_path):
-        current = spark.read.schema(
-            "ticker string, date date, open double, high double, low double, close double, "
-            "volume double, loaded_at timestamp_ntz, bucket int"
-        ).parquet(current_path).where(F.col("bucket").isin(touched))
-        merged = incoming.unionByName(current)
-    merged = latest_versions(merged, ["ticker", "date"], "loaded_at", PRICE_FIELDS).withColumn(
-        "bucket", _bucket(buckets)
-    )
-    staging = f"{table}/staging/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    current_path, staging = f"{table}/current", f"{table}/staging/batch={batch_id}"
+    interrupted = path_exists(spark, f"{staging}/_SUCCESS")
+    if not interrupted:
+        incoming = _partitioned(latest_versions(prepare_bars(batch), ["ticker", "date"], "loaded_at", PRICE_FIELDS), buckets)
+        touched = [tuple(r) for r in incoming.select(*PARTITIONS).distinct().collect()]
+        if not touched:
+            return
+        merged = incoming
+        if path_exists(spark, current_path):
+            current = spark.read.schema(
+                "ticker string, date date, open double, high double, low double, close double, "
+                "volume double, loaded_at timestamp_ntz, year int, bucket int"
+            ).parquet(current_path)
+            years, numbers = ({t[i] for t in touched} for i in range(2))
+            merged = incoming.unionByName(current.where(F.col("year").isin(years) & F.col("bucket").isin(numbers)))
+        merged = latest_versions(merged, ["ticker", "date"], "loaded_at", PRICE_FIELDS)
+        _partitioned(merged, buckets).write.mode("overwrite").parquet(staging)
+    replace_partitions(spark, staging, current_path)
+    if not interrupted:
+        delete_path(spark, staging)
+
+
+def replace_partitions(spark: SparkSession, staging: str, current_path: str) -> None:
+    """Replace the partitions of the table that the staged rows belong to."""
     (
-        staged.select(*TABLE_COLUMNS, "bucket")
+        spark.read.parquet(staging).select(*TABLE_COLUMNS, *PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
+        .partitionBy(*PARTITIONS)
         .parquet(current_path)
     )
 

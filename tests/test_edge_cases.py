@@ -13,7 +13,9 @@ from paneldrift.operators.calendars import assign_periods, collect_periods, coll
 from paneldrift.operators.scoring import parse_requests
 from paneldrift.plans import panel
 from paneldrift.schema import FEATURES
+from paneldrift.session import delete_path
 from paneldrift.sources.sinks import split_counts, write_splits
+from paneldrift.streaming import bars
 
 
 def test_an_infinite_value_only_touches_its_own_frames(spark):
@@ -75,6 +77,26 @@ def test_bodies_must_be_one_json_object_with_numbers(spark):
     assert dict(parsed.dtypes)["received_at"] == "timestamp"
 
 
+def test_an_interrupted_upsert_is_finished_from_its_staged_rows(spark, small, tmp_path, monkeypatch):
+    table, loads = str(tmp_path), spark.read.parquet(f"{small}/bars.parquet")
+    middle = loads.selectExpr("percentile_approx(loaded_at, 0.5)").first()[0]
+    old, new = loads.where(F.col("loaded_at") < middle), loads.where(F.col("loaded_at") >= middle)
+    bars.upsert_batch(old, 0, table)
+    assert not (tmp_path / "staging" / "batch=0").exists()
+
+    def interrupted(spark, staging, current):
+        gone = spark.read.parquet(staging).select("year", "bucket").first()
+        delete_path(spark, f"{current}/year={gone.year}/bucket={gone.bucket}")
+        raise RuntimeError("stopped while replacing partitions")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(bars, "replace_partitions", interrupted)
+        bars.upsert_batch(new, 1, table)
+    bars.upsert_batch(new, 1, table)
+    got, want = bars.read_current(spark, table), panel.latest_bars(spark, small)
+    assert got.exceptAll(want).count() == 0 == want.exceptAll(got).count()
+
+
 def test_an_empty_split_is_counted(spark, tmp_path):
     rows = spark.createDataFrame([("a", "baseline", 0)], "ticker string, period string, drift_label int")
     assert {(r.split, r.rows) for r in split_counts(spark, write_splits(rows, str(tmp_path))).collect()} == {("all", 1), ("baseline", 1)}
@@ -84,6 +106,6 @@ def test_changed_tables_change_results(spark, small, tmp_path):
     for name in ("bars", "sectors", "periods", "regimes"):
         spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
     before = panel.sector_counts(spark, str(tmp_path)).agg(F.sum("rows")).first()[0]
-    bars = spark.read.parquet(f"{small}/bars.parquet")
-    bars.where(F.col("ticker") == bars.agg(F.min("ticker")).first()[0]).write.mode("overwrite").parquet(f"{tmp_path}/bars.parquet")
+    rows = spark.read.parquet(f"{small}/bars.parquet")
+    rows.where(F.col("ticker") == rows.agg(F.min("ticker")).first()[0]).write.mode("overwrite").parquet(f"{tmp_path}/bars.parquet")
     assert panel.sector_counts(spark, str(tmp_path)).agg(F.sum("rows")).first()[0] < before
