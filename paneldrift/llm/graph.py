@@ -11,19 +11,23 @@ from paneldrift.llm.tables import written
 def components(links: DataFrame) -> DataFrame:
     """node and root (the smallest node it is connected to) of every node in ``links`` (columns a, b).
 
-    Each pass takes over the smallest label among a node's neighbours, then that label's own label, so
-    labels travel twice as far with every pass. A node with very many links is only ever aggregated,
-    never gathered.
+    In each pass every node moves to the smallest of its neighbours and itself, and on to where that one moves.
+    Links then join the places moved to; those within one place vanish, so the graph shrinks with every
+    pass. A node with very many links is only ever aggregated, never gathered.
     """
     spark = links.sparkSession
-    links = written(spark, links.union(links.select("b", "a")).distinct(), "links")
-    labels = written(spark, links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select(
-        "node", F.least("node", "low").alias("root")), "labels")
+    ordered = lambda frame: frame.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links, labels = written(spark, ordered(links), "links"), None
     while True:
-        near = links.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("root").alias("near"))
-        lower = labels.join(near, F.col("node") == F.col("a")).select("node", "root", F.least("root", "near").alias("low"))
-        of = labels.select(F.col("node").alias("low"), F.col("root").alias("next"))
-        moved = written(spark, lower.join(of, "low").select("node", F.col("root").alias("was"), F.col("next").alias("root")), "labels")
-        labels = moved.select("node", "root")
-        if moved.where("root != was").isEmpty():
+        near = links.union(links.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
+        near = written(spark, near.select("node", F.least("node", "low").alias("next")), "neighbours")
+        moved = written(spark, near.join(near.select(F.col("node").alias("next"), F.col("next").alias("root")), "next").select("node", "root"), "moved")
+        if labels is None:
+            labels = moved
+        else:
+            onward = moved.select(F.col("node").alias("root"), F.col("root").alias("next"))
+            labels = written(spark, labels.join(onward, "root", "left").select("node", F.coalesce("next", "root").alias("root")), "labels")
+        first = links.join(moved, F.col("a") == F.col("node")).select(F.col("root").alias("a"), "b")
+        links = written(spark, ordered(first.join(moved, F.col("b") == F.col("node")).select("a", F.col("root").alias("b"))), "links")
+        if links.isEmpty():
             return labels
