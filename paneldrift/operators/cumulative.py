@@ -16,8 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def split_error(buckets: int) -> float:
+    """Rank error of the cut points: a tenth of a range, so that ranges stay even however many there are."""
+    return min(1e-3, 0.1 / buckets)
+
+
 def quantile_splits(
-    df: DataFrame, cols: list[str], buckets: int, relative_error: float = 1e-3
+    df: DataFrame, cols: list[str], buckets: int, relative_error: float | None = None
 ) -> list[list[float]]:
     """Strictly increasing split points per column for at most ``buckets`` ranges.
 
@@ -28,7 +33,7 @@ def quantile_splits(
     if buckets <= 1:
         return [[-inf, inf] for _ in cols]
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(cols, probs, relative_error)
+    cuts = df.approxQuantile(cols, probs, relative_error or split_error(buckets))
     out = []
     for qs in cuts:
         inner = sorted({q for q in qs if q is not None and math.isfinite(q)})
@@ -59,13 +64,14 @@ def running_sums(
     bucket: str | None = None,
     prefix: str = "cum_",
     total_prefix: str = "tot_",
-    broadcast_offsets: bool = True,
+    broadcast_offsets: bool = False,
 ) -> DataFrame:
     """Inclusive running sums of ``sums`` in ``order`` within ``group``, plus group totals.
 
     ``order`` must be unique within (group, bucket); ``bucket`` must be monotone in ``order``.
     Without ``bucket`` the window runs over whole groups, which is right when groups are bounded
-    (for example one ticker's days).
+    (for example one ticker's days). Set ``broadcast_offsets`` only when the (group, bucket) pairs are
+    known to fit the session's broadcast limit.
     """
     if bucket is None:
         w = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
@@ -90,7 +96,7 @@ def running_sums(
         ],
         *[F.sum("_t_" + c).over(Window.partitionBy(*group)).alias(total_prefix + c) for c in sums],
     )
-    # One offsets row per (group, bucket): bounded by the bucket count the caller chose.
+    # One offsets row per (group, bucket); the rows are already partitioned by that key for the window.
     out = local.join(F.broadcast(offsets) if broadcast_offsets else offsets, part, "inner")
     return out.select(
         *[c for c in local.columns if not c.startswith("_r_")],
@@ -103,6 +109,26 @@ def share(count: Column, total: Column) -> Column:
     return F.try_divide(count.cast("double"), total.cast("double"))
 
 
+def running_counts(df: DataFrame, group: list[str], value: str, buckets: int = 1) -> DataFrame:
+    """Per group and distinct value: its rows ``cnt``, the rows up to it ``cum_cnt`` and the group's ``tot_cnt``."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("cnt"))
+    bucket = None
+    if buckets > 1:
+        splits = quantile_splits(counts, [value], buckets)
+        counts = value_buckets(counts, [value], splits).withColumn(
+            value + "__bucket", F.col(value + "__bucket").cast("int")
+        )
+        bucket = value + "__bucket"
+    return running_sums(counts, group, value, ["cnt"], bucket=bucket)
+
+
+def exceeded_by_at_most(df: DataFrame, group: list[str], value: str, share_above: float, buckets: int = 1) -> DataFrame:
+    """Per group, the least ``value`` present that at most ``share_above`` of the group's rows exceed."""
+    cum = running_counts(df, group, value, buckets)
+    above = F.col("tot_cnt") - F.col("cum_cnt")
+    return cum.where(above <= F.lit(share_above) * F.col("tot_cnt")).groupBy(*group).agg(F.min(value).alias(value))
+
+
 def exact_quantile(
     df: DataFrame, group: list[str], value: str, q: float, buckets: int = 1, out: str = "quantile"
 ) -> DataFrame:
@@ -112,15 +138,7 @@ def exact_quantile(
     v[floor(h)])``. The two order statistics are read from running counts per distinct value
     (range-bucketed when ``buckets > 1``), so no group is ever buffered in one task.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("cnt"))
-    bucket = None
-    if buckets > 1:
-        splits = quantile_splits(counts, [value], buckets)
-        counts = value_buckets(counts, [value], splits).withColumn(
-            value + "__bucket", F.col(value + "__bucket").cast("int")
-        )
-        bucket = value + "__bucket"
-    cum = running_sums(counts, group, value, ["cnt"], bucket=bucket)
+    cum = running_counts(df, group, value, buckets)
     n = F.col("tot_cnt")
     h = F.lit(q) * (n - 1).cast("double")
     k = F.floor(h).cast("long")

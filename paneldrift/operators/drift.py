@@ -65,7 +65,7 @@ def sample_counts(
     features: list[str] = FEATURES,
     group: list[str] | None = None,
     buckets: int = 1,
-    relative_error: float = 1e-3,
+    relative_error: float | None = None,
 ) -> SampleCounts:
     """Unpivot complete rows of the baseline and tested periods into per-value sample counts."""
     group = list(group or [])

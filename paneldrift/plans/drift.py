@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paneldrift.operators import drift
 from paneldrift.operators.calendars import collect_periods
-from paneldrift.plans.pipeline import build_from_dir, featured_rows, remember_feature_tables
+from paneldrift.plans.pipeline import build_from_dir, featured_rows
 from paneldrift.schema import FEATURES
 from paneldrift.session import run_dir
 from paneldrift.sources.sinks import write_json, write_table
@@ -74,6 +74,11 @@ def psi_histograms(spark: SparkSession, tables_dir: str, buckets: int | None = N
     return drift.psi_histograms(sc)
 
 
+def psi_scores_of(spark: SparkSession, featured: DataFrame, tables_dir: str) -> DataFrame:
+    """PSI per tested period and feature of one version of the featured table."""
+    return drift.psi_scores(drift.psi_histograms(counts_for(spark, featured, tables_dir)))
+
+
 def psi_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift.psi_scores(psi_histograms(spark, tables_dir))
 
@@ -111,7 +116,7 @@ def statistical_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drift_report_from_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw bars to per-period verdicts in one job: build, write the featured table, test."""
-    tables = remember_feature_tables(spark, tables_dir, build_from_dir(spark, tables_dir, "drift-from-bars"))
+    tables = build_from_dir(spark, tables_dir, "drift-from-bars")
     return _write_report(spark, tables.read(spark, "featured"), tables_dir, "drift-from-bars-report")
 
 

@@ -1,8 +1,8 @@
 """Jobs over the bar panel: cleaning, calendars, the feature build and descriptive profiles.
 
 Each job takes ``(spark, tables_dir)``, reads the tables it needs from that folder and returns a
-DataFrame; jobs that must leave a table behind write it under a fresh run folder in the shared
-checkpoint directory first and return what they wrote, read back.
+DataFrame. Jobs that must leave a table behind write it first and return what they wrote, read back: under
+``out_dir``, where a rerun replaces it, or else under a fresh folder in the shared checkpoint directory.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from paneldrift.plans.pipeline import (
     base_rows,
     build_from_dir,
     featured_rows,
-    remember_feature_tables,
     structured_rows,
 )
 from paneldrift.schema import BASE_COLUMNS, FEATURED_COLUMNS, FEATURES, PRICE_FIELDS, STRUCTURED_COLUMNS
@@ -24,13 +23,21 @@ from paneldrift.session import run_dir
 from paneldrift.sources import bars as bar_ops
 from paneldrift.sources.sinks import split_counts, write_splits, write_table
 from paneldrift.sources.tables import read_table
+from paneldrift.streaming.bars import read_current, upsert_batch
 
 LATEST_COLUMNS = ["ticker", "date", *PRICE_FIELDS, "loaded_at"]
 
 
-def latest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current version of each (ticker, day) of the load log."""
-    return bar_ops.latest_bars(read_table(spark, tables_dir, "bars")).select(*LATEST_COLUMNS)
+def latest_bars(spark: SparkSession, tables_dir: str, table: str | None = None, load_id: int = 0) -> DataFrame:
+    """Upsert the load log into a table of the current version of each (ticker, day), and return that table.
+
+    ``table`` names the folder of a table to keep up to date, also one that a stream of loads writes; without it
+    a new one is written. Each load into the same table takes a ``load_id`` of its own; running an interrupted
+    load again under its id finishes it.
+    """
+    table = table or run_dir(spark, "latest-bars") + "/table"
+    upsert_batch(read_table(spark, tables_dir, "bars"), load_id, table)
+    return read_current(spark, table).select(*LATEST_COLUMNS)
 
 
 def bar_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,18 +79,18 @@ def _inputs(spark: SparkSession, tables_dir: str) -> dict:
     return t
 
 
-def build_base_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_base_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the load log into the base table and write it as Parquet."""
     t = _inputs(spark, tables_dir)
-    path = run_dir(spark, "base") + "/base"
+    path = (out_dir or run_dir(spark, "base")) + "/base"
     write_table(features.base_table(t["bars"], t["sectors"], t["regimes"]), path)
     return spark.read.parquet(path).select(*BASE_COLUMNS)
 
 
-def build_structured_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_structured_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Structured table written once, then as all / baseline / drift splits."""
     t = _inputs(spark, tables_dir)
-    root = run_dir(spark, "structured")
+    root = out_dir or run_dir(spark, "structured")
     base = features.base_table(t["bars"], t["sectors"], t["regimes"])
     write_table(features.structured_table(base, t["periods"]), f"{root}/structured")
     structured = spark.read.parquet(f"{root}/structured")
@@ -91,22 +98,21 @@ def build_structured_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return structured.select(*STRUCTURED_COLUMNS)
 
 
-def build_featured_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_featured_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the feature build and return the written featured table."""
-    tables = remember_feature_tables(spark, tables_dir, build_from_dir(spark, tables_dir, "featured"))
+    tables = build_from_dir(spark, tables_dir, "featured", out_dir=out_dir)
     return tables.read(spark, "featured").select(*FEATURED_COLUMNS)
 
 
-def featured_from_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+def featured_from_bars(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole build in one job: base, structured, featured and featured splits, all written."""
-    tables = build_from_dir(spark, tables_dir, "featured-from-bars", featured_splits=True)
-    remember_feature_tables(spark, tables_dir, tables)
+    tables = build_from_dir(spark, tables_dir, "featured-from-bars", featured_splits=True, out_dir=out_dir)
     return tables.read(spark, "featured").select(*FEATURED_COLUMNS)
 
 
-def write_period_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_period_splits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the structured table as all / baseline / drift splits; rows per split and period."""
-    root = run_dir(spark, "period-splits")
+    root = out_dir or run_dir(spark, "period-splits")
     paths = write_splits(structured_rows(spark, tables_dir), f"{root}/splits")
     return split_counts(spark, paths).select("split", "period", "drift_label", "rows")
 

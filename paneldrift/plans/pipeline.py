@@ -73,19 +73,30 @@ def build_feature_tables(
 
 
 def build_from_dir(
-    spark: SparkSession, tables_dir: str, name: str = "features", featured_splits: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    name: str = "features",
+    featured_splits: bool = False,
+    out_dir: str | None = None,
 ) -> FeatureTables:
-    """Run the feature build on the tables of ``tables_dir`` into a fresh run folder."""
+    """Run the feature build on the tables of ``tables_dir`` into ``out_dir`` or a fresh run folder.
+
+    Tables in a fresh folder become the session's tables for ``tables_dir``, so that later jobs read them
+    instead of building them again. Those in ``out_dir`` do not: a later run may replace them.
+    """
     t = {n: read_table(spark, tables_dir, n) for n in ("bars", "sectors", "regimes", "periods")}
-    return build_feature_tables(
+    tables = build_feature_tables(
         spark,
         t["bars"],
         t["sectors"],
         collect_regimes(t["regimes"]),
         collect_periods(t["periods"]),
-        run_dir(spark, name),
+        out_dir or run_dir(spark, name),
         featured_splits=featured_splits,
     )
+    if not out_dir:
+        _BUILT[tables_version(spark, tables_dir)] = tables
+    return tables
 
 
 _BUILT: dict[tuple, FeatureTables] = {}
@@ -94,9 +105,7 @@ _BUILT: dict[tuple, FeatureTables] = {}
 def feature_tables(spark: SparkSession, tables_dir: str) -> FeatureTables:
     """The session's materialised feature tables for ``tables_dir``, built on first use."""
     key = tables_version(spark, tables_dir)
-    if key not in _BUILT:
-        _BUILT[key] = build_from_dir(spark, tables_dir)
-    return _BUILT[key]
+    return _BUILT[key] if key in _BUILT else build_from_dir(spark, tables_dir)
 
 
 def featured_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,13 +118,3 @@ def base_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def structured_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_tables(spark, tables_dir).read(spark, "structured")
-
-
-def remember_feature_tables(spark: SparkSession, tables_dir: str, tables: FeatureTables) -> FeatureTables:
-    """Make freshly written feature tables the session's tables for ``tables_dir``.
-
-    Jobs that run the whole build themselves record what they wrote, so later jobs of the
-    session read those tables instead of building them again.
-    """
-    _BUILT[tables_version(spark, tables_dir)] = tables
-    return tables

@@ -22,6 +22,10 @@ from paneldrift.sources.bars import latest_versions, prepare_bars
 TABLE_COLUMNS = ["ticker", "date", *PRICE_FIELDS, "loaded_at"]
 DEFAULT_BUCKETS = 8
 PARTITIONS = ["year", "bucket"]
+TABLE_SCHEMA = (
+    "ticker string, date date, open double, high double, low double, close double, "
+    "volume double, loaded_at timestamp_ntz, year int, bucket int"
+)
 
 
 def _partitioned(rows: DataFrame, buckets: int) -> DataFrame:
@@ -31,7 +35,7 @@ def _partitioned(rows: DataFrame, buckets: int) -> DataFrame:
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The current-version table written by the upserts."""
-    return spark.read.parquet(f"{table}/current").select(
+    return spark.read.schema(TABLE_SCHEMA).parquet(f"{table}/current").select(
         "ticker", "date", *PRICE_FIELDS, F.col("loaded_at").cast("timestamp").alias("loaded_at")
     )
 
@@ -44,14 +48,12 @@ def upsert_batch(batch: DataFrame, batch_id: int, table: str, buckets: int = DEF
     if not interrupted:
         incoming = _partitioned(latest_versions(prepare_bars(batch), ["ticker", "date"], "loaded_at", PRICE_FIELDS), buckets)
         touched = [tuple(r) for r in incoming.select(*PARTITIONS).distinct().collect()]
-        if not touched:
+        exists = path_exists(spark, current_path)
+        if exists and not touched:
             return
         merged = incoming
-        if path_exists(spark, current_path):
-            current = spark.read.schema(
-                "ticker string, date date, open double, high double, low double, close double, "
-                "volume double, loaded_at timestamp_ntz, year int, bucket int"
-            ).parquet(current_path)
+        if exists:
+            current = spark.read.schema(TABLE_SCHEMA).parquet(current_path)
             years, numbers = ({t[i] for t in touched} for i in range(2))
             merged = incoming.unionByName(current.where(F.col("year").isin(years) & F.col("bucket").isin(numbers)))
         merged = latest_versions(merged, ["ticker", "date"], "loaded_at", PRICE_FIELDS)
