@@ -5,7 +5,7 @@ of a fixed depth. In a leaf, lines that agree in most places share a template wh
 variable ("Page <*> of <*> printed for <*>"). A template found in many documents is boilerplate: the
 document with the smallest doc_id keeps its lines, all others lose them.
 
-Words with a digit count as variable from the start. Lines that are then equal are merged, with
+Words with a digit count as variable from the start, except in short lines, which have no variable places. Lines that are then equal are merged, with
 their documents counted, before any leaf is gathered, so a very frequent line is one row there. A leaf
 with many different lines is parsed in parts; equal templates of different parts are one template.
 """
@@ -27,7 +27,7 @@ from paneldrift.session import ship_package
 
 #: A template in at least so many documents is boilerplate.
 MIN_DOCUMENTS = 10
-#: Lines with fewer words without a digit are too general to tell boilerplate from prose, and stay.
+#: Lines with fewer words without a digit are too general for a template; only equal ones count as the same.
 MIN_WORDS = 4
 #: Leading words that decide the leaf, after the number of words.
 DEPTH = 3
@@ -41,9 +41,10 @@ _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
 def line_keys(column: pa.Array) -> tuple[np.ndarray, ...]:
-    """Of every line long enough to be judged: its text's index, number, leaf, own hash, and bounds in bytes.
+    """Of every line with words: its text's index, number, leaf, own hash, and bounds in bytes.
 
-    Letters A to Z count as lower case, and all words with a digit as equal.
+    Letters A to Z count as lower case, and all words with a digit as equal. A short line keeps its digits and is
+    a leaf of its own.
     """
     data, starts = text_bytes(column)
     begin, end, lines = line_bounds(data, starts)
@@ -51,20 +52,22 @@ def line_keys(column: pa.Array) -> tuple[np.ndarray, ...]:
     fixed = np.zeros(len(at) + 1, np.int64)
     if len(at):
         digits = np.add.reduceat((data >= 48) & (data < 58), at, dtype=np.int32)
-        words[digits > 0] = 1
         fixed[1:] = np.cumsum(digits == 0)
     text, number = spread(np.diff(lines))
     left, right = np.searchsorted(at, begin), np.searchsorted(at, end)
+    full = right > left
+    text, number, begin, end, left, right = (x[full] for x in (text, number, begin, end, left, right))
     long = fixed[right] - fixed[left] >= MIN_WORDS
-    text, number, begin, end, left, right = (x[long] for x in (text, number, begin, end, left, right))
+    words[(np.diff(fixed) == 0) & np.repeat(long, right - left)] = 1
+    key = sequence_hashes(words, left, right)
     lead = (right - left).astype(np.uint64)
     for i in range(DEPTH):
-        lead = mix(lead) + words[left + i]
-    return text, number, mix(lead), sequence_hashes(words, left, right), begin, end
+        lead = mix(lead) + words[np.minimum(left + i, right - 1)]
+    return text, number, np.where(long, mix(lead), key), key, begin, end
 
 
 def document_lines(docs: DataFrame, with_text: bool = False) -> DataFrame:
-    """doc_id, line (its number), leaf and line_key of every line long enough to be judged; its text if asked for."""
+    """doc_id, line (its number), leaf and line_key of every line with words; its text if asked for."""
     ship_package(docs.sparkSession)
 
     def parsed(batches):
@@ -84,7 +87,9 @@ def document_lines(docs: DataFrame, with_text: bool = False) -> DataFrame:
 
 
 def line_words(content: str) -> list[str]:
-    return [VARIABLE if re.search("[0-9]", w) else w for w in re.findall(r"[^ \t-\r]+", content.translate(_LOWER))]
+    words = re.findall(r"[^ \t-\r]+", content.translate(_LOWER))
+    fixed = [VARIABLE if re.search("[0-9]", w) else w for w in words]
+    return fixed if len(fixed) - fixed.count(VARIABLE) >= MIN_WORDS else words
 
 
 def parse_leaf(lines: list[list[str]]) -> list[str]:

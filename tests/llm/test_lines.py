@@ -26,6 +26,11 @@ def test_rare_lines_and_repeats_within_a_document_stay(make_docs):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_go_only_if_equal(make_docs):
+    docs = make_docs([f"All rights reserved.\nPage {i}\n{prose(i)}\n12 of 40" for i in range(10)])
+    assert {(r.doc_id, r.line) for r in repeated_lines(docs).collect()} == {(i, line) for i in range(1, 10) for line in (0, 12)}
+
+
 def test_report_has_every_document(spark, small):
     rows = line_dedup(spark, small)
     assert rows.count() == spark.read.parquet(f"{small}/documents.parquet").count()
