@@ -10,8 +10,10 @@ Two frame kinds are used, both over rows of one entity in time order:
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -28,80 +30,46 @@ def trail_frame(w: WindowSpec, n: int) -> WindowSpec:
     return w.rowsBetween(-n, Window.currentRow)
 
 
-def full(agg: Callable[[Column], Column], col: str, w: WindowSpec, n: int) -> Column:
-    """``agg(col)`` over ``full(n)``, NULL unless all ``n`` values are present.
+def pieces(n: int) -> tuple[int, int]:
+    """Rows per piece and pieces per frame of ``n`` rows, as even as its divisors allow."""
+    rows = next(r for r in range(max(1, round(n**0.5)), n + 1) if n % r == 0)
+    return rows, n // rows
 
-    This re-aggregates each frame (rows x n work); ``full_mean`` and ``full_std`` are the
-    linear-time forms used by the feature build.
-    """
-    frame = full_frame(w, n)
-    return F.when(F.count(F.col(col)).over(frame) == n, agg(F.col(col)).over(frame))
-
-
-def _running(c: Column, w: WindowSpec) -> Column:
-    return F.coalesce(F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(0))
-
-
-def _moving(c: Column, w: WindowSpec, rows: int) -> Column:
-    """Sum of ``c`` over this row and the ``rows - 1`` before it, as a difference of running sums."""
-    run = _running(c, w)
-    return run - F.coalesce(F.lag(run, rows).over(w), F.lit(0))
-
-
-def _finite(col: str) -> Column:
-    """The value, or NULL if it is infinite or NaN: one such value would spoil every later running sum."""
-    return F.when(F.abs(F.col(col)) < F.lit(float("inf")), F.col(col))
-
-
-def _shift(col: str, w: WindowSpec) -> Column:
-    """A per-entity constant near the values, subtracted before summing to keep precision."""
-    return F.first(_finite(col), ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-
-
-# Frames hold fewer rows than this, so counts of three kinds of values fit into one running sum.
-_KIND = 1 << 20
 
+def with_full_frames(df: DataFrame, w: WindowSpec, frames: dict[str, tuple[str, str, int]]) -> DataFrame:
+    """Add columns ``{name: (statistic, column, n)}`` over ``full(n)``; statistics are ``mean`` and ``std`` (sample).
 
-def _with_infinite(col: str, w: WindowSpec, rows: int, finite: Column) -> Column:
-    """``finite`` for frames of finite values, else their mean: infinite, or NaN for mixed signs or a NaN."""
-    c, inf = F.col(col), float("inf")
-    kinds = _moving(F.when(c == inf, F.lit(1)).when(c == -inf, F.lit(_KIND)).when(F.isnan(c), F.lit(_KIND * _KIND)), w, rows)
-    return (
-        F.when(kinds == 0, finite).when(kinds < _KIND, F.lit(inf))
-        .when((kinds < _KIND * _KIND) & (kinds % _KIND == 0), F.lit(-inf)).otherwise(F.lit(float("nan")))
-    )
-
-
-def moving_count(col: str, w: WindowSpec, rows: int) -> Column:
-    return _moving(F.col(col).isNotNull().cast("long"), w, rows)
-
-
-def full_mean(col: str, w: WindowSpec, n: int) -> Column:
-    """Mean over ``full(n)`` from running sums of shifted values; NULL unless ``n`` present."""
-    c = _shift(col, w)
-    mean = _moving(_finite(col) - c, w, n) / F.lit(float(n)) + c
-    return F.when(moving_count(col, w, n) == n, _with_infinite(col, w, n, mean))
-
-
-def full_std(col: str, w: WindowSpec, n: int) -> Column:
-    """Sample standard deviation over ``full(n)`` from running sums; NaN if a value is not finite."""
-    d = _finite(col) - _shift(col, w)
-    s1 = _moving(d, w, n)
-    s2 = _moving(d * d, w, n)
-    var = (s2 - s1 * s1 / F.lit(float(n))) / F.lit(float(n - 1))
-    finite = _moving(_finite(col).isNotNull().cast("long"), w, n) == n
-    std = F.when(finite, F.sqrt(F.greatest(var, F.lit(0.0)))).otherwise(F.lit(float("nan")))
-    return F.when(moving_count(col, w, n) == n, std)
-
-
-def trail_mean(col: str, w: WindowSpec, n: int) -> Column:
-    """Mean over ``trail(n)`` (``n + 1`` rows, partial frames counted) from running sums."""
-    c = _shift(col, w)
-    total = _moving(_finite(col) - c, w, n + 1)
-    count = moving_count(col, w, n + 1)
-    return _with_infinite(col, w, n + 1, F.try_divide(total, count.cast("double")) + c)
+    A frame is cut into equal pieces, each a short frame that ends some rows earlier. The moments (mean and
+    squared deviation) of every row's piece are computed once, and those of a whole frame merged from the
+    rows where its pieces end. That is about 2 * sqrt(n) steps a row in place of n, and nothing outside the
+    frame takes part, as it would in differences of running sums, which never recover from a misprinted value.
+    """
+    kinds = {(col, n): f"_{col}_{n}" for _, col, n in frames.values()}
+    short = {}
+    for (col, n), name in kinds.items():
+        rows = full_frame(w, pieces(n)[0])
+        whole = F.count(F.col(col)).over(rows) == pieces(n)[0]
+        short[f"{name}_mean"] = F.when(whole, F.avg(F.col(col)).over(rows))
+        if ("std", col, n) in frames.values():
+            short[f"{name}_var"] = F.when(whole, F.var_pop(F.col(col)).over(rows))
+    df = df.withColumns(short)
+    df = df.withColumns({f"{name}{i}": F.lag(name, i * pieces(n)[0]).over(w)
+                         for (col, n), k in kinds.items() for name in (f"{k}_mean", f"{k}_var") if name in short
+                         for i in range(1, pieces(n)[1])})
+
+    def merged(statistic: str, col: str, n: int) -> Column:
+        (rows, count), name = pieces(n), kinds[col, n]
+        of = lambda kind: [F.col(f"{name}_{kind}{i or ''}") for i in range(count)]
+        if statistic == "mean":
+            return reduce(add, of("mean")) / float(count)
+        # Means are taken relative to that of the last piece, so that squares lose no digits.
+        apart = [m - F.col(f"{name}_mean") for m in of("mean")[1:]] or [F.col(f"{name}_mean") * 0.0]
+        total = reduce(add, apart)
+        squares = reduce(add, of("var")) + reduce(add, [d * d for d in apart]) - total * total / float(count)
+        return F.sqrt(F.when(squares < 0, 0.0).otherwise(squares * float(rows) / float(n - 1)))
+
+    kept = [c for c in df.columns if not any(c.startswith(f"{k}_") for k in kinds.values())]
+    return df.select(*kept, *[merged(*frame).alias(name) for name, frame in frames.items()])
 
 
 def trail(agg: Callable[[Column], Column], col: str, w: WindowSpec, n: int) -> Column:
@@ -109,13 +77,6 @@ def trail(agg: Callable[[Column], Column], col: str, w: WindowSpec, n: int) -> C
     return agg(F.col(col)).over(trail_frame(w, n))
 
 
-def rolling_zscore(col: str, w: WindowSpec, n: int, eps: float = 1e-9) -> Column:
-    """``(x - mean) / (sample std + eps)`` over ``full(n)``, the current row included."""
-    m = full_mean(col, w, n)
-    s = full_std(col, w, n)
-    return (F.col(col) - m) / (s + F.lit(eps))
-
-
 def change_ratio(col: str, w: WindowSpec, lag: int = 1) -> Column:
     """``x / x[lag rows earlier] - 1``; NULL on missing or zero divisor."""
     return F.try_divide(F.col(col), F.lag(col, lag).over(w)) - F.lit(1.0)

@@ -19,11 +19,8 @@ from pyspark.sql import types as T
 from paneldrift.functions.windows import (
     change_ratio,
     entity_window,
-    full_mean,
-    full_std,
-    rolling_zscore,
     trail,
-    trail_mean,
+    with_full_frames,
 )
 from paneldrift.operators.calendars import assign_periods, label_regime
 from paneldrift.schema import (
@@ -34,6 +31,8 @@ from paneldrift.schema import (
 )
 from paneldrift.sources.bars import complete_mask, latest_versions, prepare_bars
 
+#: Added to a divisor that may be zero.
+ZERO_GUARD = 1e-9
 _SECTOR_T = T.StructType([T.StructField("sector", T.StringType())])
 
 
@@ -97,12 +96,9 @@ def clean_bars_with_sector(bars: DataFrame, sectors: DataFrame) -> DataFrame:
 def add_base_features(df: DataFrame, key: str = "ticker", time: str = "date") -> DataFrame:
     """daily_return, volatility_30d, ma_50, ma_200 and golden_cross over the rows given."""
     w = entity_window(key, time)
-    df = df.withColumn("daily_return", change_ratio("close", w))
-    df = (
-        df.withColumn("volatility_30d", full_std("daily_return", w, 30))
-        .withColumn("ma_50", full_mean("close", w, 50))
-        .withColumn("ma_200", full_mean("close", w, 200))
-    )
+    df = with_full_frames(df.withColumn("daily_return", change_ratio("close", w)), w, {
+        "volatility_30d": ("std", "daily_return", 30), "ma_50": ("mean", "close", 50), "ma_200": ("mean", "close", 200),
+    })
     return df.withColumn(
         "golden_cross", F.when(F.col("ma_50") > F.col("ma_200"), 1).otherwise(0).cast("int")
     )
@@ -123,14 +119,15 @@ def base_table(bars: DataFrame, sectors: DataFrame, regimes) -> DataFrame:
 def add_structured_features(df: DataFrame, key: str = "ticker", time: str = "date") -> DataFrame:
     """return_zscore, volatility_ratio and volume_zscore over the rows given."""
     w = entity_window(key, time)
-    return (
-        df.withColumn("return_zscore", rolling_zscore("daily_return", w, 60))
-        .withColumn(
-            "volatility_ratio",
-            F.col("volatility_30d") / (full_mean("volatility_30d", w, 120) + F.lit(1e-9)),
-        )
-        .withColumn("volume_zscore", rolling_zscore("volume", w, 60))
-    )
+    of = {"_return": "daily_return", "_volume": "volume"}
+    frames = {f"{name}_{kind}": (kind, col, 60) for name, col in of.items() for kind in ("mean", "std")}
+    df = with_full_frames(df, w, frames | {"_volatility": ("mean", "volatility_30d", 120)})
+    zscore = lambda name: (F.col(of[name]) - F.col(f"{name}_mean")) / (F.col(f"{name}_std") + ZERO_GUARD)
+    return df.withColumns({
+        "return_zscore": zscore("_return"),
+        "volatility_ratio": F.col("volatility_30d") / (F.col("_volatility") + ZERO_GUARD),
+        "volume_zscore": zscore("_volume"),
+    }).drop("_volatility", *frames)
 
 
 def structured_table(base: DataFrame, periods) -> DataFrame:
@@ -143,7 +140,7 @@ def add_ticker_features(df: DataFrame, key: str | list[str] = "ticker", time: st
     """momentum_5d, momentum_20d, drawdown and volume_ratio over the rows given."""
     w = entity_window(key, time)
     peak = trail(F.max, "close", w, 30)
-    avg_volume = trail_mean("volume", w, 30)
+    avg_volume = trail(F.avg, "volume", w, 30)
     return (
         df.withColumn("momentum_5d", change_ratio("close", w, 5))
         .withColumn("momentum_20d", change_ratio("close", w, 20))

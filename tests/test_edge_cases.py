@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 import math
+import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,8 +25,8 @@ def test_an_infinite_value_only_touches_its_own_frames(spark):
     values[20], values[40] = math.inf, -math.inf
     rows = spark.createDataFrame([("a", i, v) for i, v in enumerate(values)], "ticker string, date int, x double")
     w = windows.entity_window()
-    got = rows.select("date", windows.full_mean("x", w, 5).alias("mean"), windows.full_std("x", w, 5).alias("std"),
-                      windows.trail_mean("x", w, 25).alias("trail")).orderBy("date").collect()
+    rows = windows.with_full_frames(rows, w, {"mean": ("mean", "x", 5), "std": ("std", "x", 5)})
+    got = rows.withColumn("trail", windows.trail(F.avg, "x", w, 25)).orderBy("date").collect()
     for r in got:
         if r.date < 4:
             assert r.mean is None and r.std is None
@@ -36,6 +38,22 @@ def test_an_infinite_value_only_touches_its_own_frames(spark):
     assert got[30].trail == math.inf and math.isnan(got[42].trail) and got[50].trail == -math.inf
 
 
+@pytest.mark.parametrize("n", [7, 30, 60, 200])
+def test_a_misprint_only_touches_its_own_frames(spark, n):
+    rng = random.Random(n)
+    values = [100 + rng.random() for _ in range(500)]
+    values[210], values[230], values[260] = 1e-6, 1e12, None
+    rows = spark.createDataFrame([("a", i, v) for i, v in enumerate(values)], "ticker string, date int, x double")
+    frames = {"mean": ("mean", "x", n), "std": ("std", "x", n)}
+    for r in windows.with_full_frames(rows, windows.entity_window(), frames).collect():
+        frame = values[max(0, r.date - n + 1) : r.date + 1]
+        if len(frame) < n or None in frame:
+            assert r["mean"] is None and r["std"] is None
+        else:
+            assert r["mean"] == pytest.approx(statistics.fmean(frame), rel=1e-12)
+            assert r["std"] == pytest.approx(statistics.stdev(frame), rel=1e-9)
+
+
 def test_positions_are_exact_over_many_ranges(spark):
     rows = spark.range(400_000).select(F.expr("id * 7919 % 400000").alias("key"), F.col("id").cast("string").alias("extra")).repartition(7)
     found = classifier.ordered_positions(rows, ["key"], rows_per_range=20_000)
