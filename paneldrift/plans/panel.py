@@ -28,15 +28,14 @@ from paneldrift.streaming.bars import read_current, upsert_batch
 LATEST_COLUMNS = ["ticker", "date", *PRICE_FIELDS, "loaded_at"]
 
 
-def latest_bars(spark: SparkSession, tables_dir: str, table: str | None = None, load_id: int = 0) -> DataFrame:
+def latest_bars(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Upsert the load log into a table of the current version of each (ticker, day), and return that table.
 
     ``table`` names the folder of a table to keep up to date, also one that a stream of loads writes; without it
-    a new one is written. Each load into the same table takes a ``load_id`` of its own; running an interrupted
-    load again under its id finishes it.
+    a new one is written. A load that is interrupted is finished by the next one into the same table.
     """
     table = table or run_dir(spark, "latest-bars") + "/table"
-    upsert_batch(read_table(spark, tables_dir, "bars"), load_id, table)
+    upsert_batch(read_table(spark, tables_dir, "bars"), table)
     return read_current(spark, table).select(*LATEST_COLUMNS)
 
 

@@ -86,12 +86,13 @@ def ship_package(spark: SparkSession) -> None:
     if local is not None:
         Path(local).write_bytes(buf.getvalue())
     else:
-        _write_remote(spark, archive, buf.getvalue())
+        write_file(spark, archive, buf.getvalue())
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
 
 
-def _write_remote(spark: SparkSession, path: str, data: bytes) -> None:
+def write_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one small file, replacing it if it exists, on whatever file system ``path`` names."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

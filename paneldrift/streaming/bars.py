@@ -4,9 +4,9 @@ Each micro-batch is reduced to its latest version per (ticker, day) and upserted
 table partitioned by year of the trading day and hash bucket of the ticker: only the partitions the
 batch touches are read, merged by the greatest ``loaded_at`` and rewritten with dynamic partition
 overwrite. The merge is idempotent and order-free (a max), so an older load never replaces a newer
-one and a redelivery changes nothing. The merged rows are staged before any partition is replaced: a
-micro-batch that was interrupted while replacing them is finished from its staged copy, which still
-has the rows of partitions that are already gone. Progress is checkpointed by the streaming query.
+one and a redelivery changes nothing. The merged rows are staged before any partition is replaced: an
+upsert that was interrupted while replacing them is finished by the next one from the staged rows, which
+include those of partitions that are already gone. Progress is checkpointed by the streaming query.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paneldrift.schema import BARS_SCHEMA, PRICE_FIELDS
-from paneldrift.session import delete_path, path_exists
+from paneldrift.session import path_exists
 from paneldrift.sources.bars import latest_versions, prepare_bars
+from paneldrift.streaming.changes import change, finish_change
 
 TABLE_COLUMNS = ["ticker", "date", *PRICE_FIELDS, "loaded_at"]
 DEFAULT_BUCKETS = 8
@@ -40,27 +41,25 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one micro-batch of raw bar loads into the table under ``table``."""
+def upsert_batch(batch: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge raw bar loads into the table under ``table``; loads that it already has change nothing."""
     spark = batch.sparkSession
-    current_path, staging = f"{table}/current", f"{table}/staging/batch={batch_id}"
-    interrupted = path_exists(spark, f"{staging}/_SUCCESS")
-    if not interrupted:
-        incoming = _partitioned(latest_versions(prepare_bars(batch), ["ticker", "date"], "loaded_at", PRICE_FIELDS), buckets)
-        touched = [tuple(r) for r in incoming.select(*PARTITIONS).distinct().collect()]
-        exists = path_exists(spark, current_path)
-        if exists and not touched:
-            return
-        merged = incoming
-        if exists:
-            current = spark.read.schema(TABLE_SCHEMA).parquet(current_path)
-            years, numbers = ({t[i] for t in touched} for i in range(2))
-            merged = incoming.unionByName(current.where(F.col("year").isin(years) & F.col("bucket").isin(numbers)))
-        merged = latest_versions(merged, ["ticker", "date"], "loaded_at", PRICE_FIELDS)
-        _partitioned(merged, buckets).write.mode("overwrite").parquet(staging)
-    replace_partitions(spark, staging, current_path)
-    if not interrupted:
-        delete_path(spark, staging)
+    current_path = f"{table}/current"
+    apply = lambda staged: replace_partitions(spark, staged, current_path)
+    finish_change(spark, table, apply)
+
+    incoming = _partitioned(latest_versions(prepare_bars(batch), ["ticker", "date"], "loaded_at", PRICE_FIELDS), buckets)
+    touched = [tuple(r) for r in incoming.select(*PARTITIONS).distinct().collect()]
+    exists = path_exists(spark, current_path)
+    if exists and not touched:
+        return
+    merged = incoming
+    if exists:
+        current = spark.read.schema(TABLE_SCHEMA).parquet(current_path)
+        years, numbers = ({t[i] for t in touched} for i in range(2))
+        merged = incoming.unionByName(current.where(F.col("year").isin(years) & F.col("bucket").isin(numbers)))
+    merged = _partitioned(latest_versions(merged, ["ticker", "date"], "loaded_at", PRICE_FIELDS), buckets)
+    change(spark, table, merged.write.parquet, apply)
 
 
 def replace_partitions(spark: SparkSession, staging: str, current_path: str) -> None:
@@ -90,7 +89,7 @@ def start_latest_bars_stream(
         .parquet(source_dir)
     )
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: upsert_batch(df, batch_id, table, buckets)
+        lambda df, batch_id: upsert_batch(df, table, buckets)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

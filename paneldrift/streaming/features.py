@@ -6,8 +6,8 @@ A month's sector means and featured rows follow from its stored stage rows alone
 the same sector follow too, and all other months stay as they are.
 
 The folder of the table holds ``bars`` (current versions), ``stages`` (every base row with its per-ticker
-features) and ``featured``. Each step of a batch is staged before a table changes, so that a batch that was
-interrupted anywhere is finished from what it had staged.
+features) and ``featured``. A batch and the result of each step are staged before a table changes, so that
+one that was interrupted anywhere is finished from what it had staged before the next begins.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ from paneldrift.operators.features import (
     clean_bars_with_sector, finish_featured, join_sector_means, panel_stages, sector_day_means,
 )
 from paneldrift.schema import BARS_SCHEMA, FEATURED_COLUMNS, PRICE_FIELDS, STRUCTURED_COLUMNS
-from paneldrift.session import delete_path, path_exists
+from paneldrift.session import path_exists
 from paneldrift.sources.bars import latest_versions, prepare_bars
 from paneldrift.sources.sinks import write_table
 from paneldrift.streaming.bars import TABLE_SCHEMA, upsert_batch
+from paneldrift.streaming.changes import change, finish_change
 
 #: Earlier rows that the longest frame over structured rows, base rows and bars reaches back to.
 STRUCTURED_REACH, BASE_REACH, BAR_REACH = 30, 120, 200
@@ -84,7 +85,7 @@ def recomputed_stages(bars: DataFrame, stages: DataFrame, starts: DataFrame, sec
 
 
 def _same(column: str) -> Column:
-    """Whether old and new value agree but for rounding, which differs with the first row of a running sum."""
+    """Whether old and new value agree but for rounding."""
     new, old = F.col(f"new.{column}"), F.col(f"old.{column}")
     if column in _KINDS:
         return new.eqNullSafe(old)
@@ -108,14 +109,21 @@ def replace_months(spark: SparkSession, staging: str, path: str, schema: T.Struc
     )
 
 
-def update_features(batch: DataFrame, batch_id: int, table: str, sectors: DataFrame, regimes, periods) -> None:
+def update_features(batch: DataFrame, table: str, sectors: DataFrame, regimes, periods) -> None:
     """Bring the featured table under ``table`` up to date with one batch of raw bar loads.
 
-    Redelivered bars and versions older than the current one change nothing.
+    Redelivered bars and versions older than the current one change nothing. A batch that was interrupted is
+    finished before the next one begins.
     """
     spark = batch.sparkSession
-    staging = f"{table}/staging/batch={batch_id}"
-    resumed = path_exists(spark, staging)
+    apply = lambda staging: _apply_loads(spark, table, staging, sectors, regimes, periods)
+    finish_change(spark, table, apply)
+    change(spark, table, lambda staging: write_table(batch, f"{staging}/loads"), apply)
+
+
+def _apply_loads(spark: SparkSession, table: str, staging: str, sectors: DataFrame, regimes, periods) -> None:
+    """Apply the loads staged under ``staging``; steps whose results are staged too are not repeated."""
+    batch = spark.read.parquet(f"{staging}/loads")
     stage_schema, featured_schema = _schema(STAGE_COLUMNS), _schema(FEATURED_COLUMNS)
 
     def staged(name: str, schema: T.StructType | str, make: Callable[[], DataFrame]) -> DataFrame:
@@ -146,7 +154,7 @@ def update_features(batch: DataFrame, batch_id: int, table: str, sectors: DataFr
         return with_places(found.withColumn("month", F.year("date") * 100 + F.month("date")), months)
 
     starts = staged("changes", "ticker string, start date", lambda: changed_from(batch, current_bars()))
-    upsert_batch(batch, batch_id, f"{table}/bars")
+    upsert_batch(batch, f"{table}/bars")
     if not starts.isEmpty():
         new = staged("recomputed", stage_schema, lambda: recomputed_stages(
             current_bars(), _read(spark, f"{table}/stages", stage_schema), starts, sectors, regimes, periods))
@@ -154,8 +162,6 @@ def update_features(batch: DataFrame, batch_id: int, table: str, sectors: DataFr
         replace_months(spark, f"{staging}/stages", f"{table}/stages", stage_schema)
         staged("featured", featured_schema, featured)
         replace_months(spark, f"{staging}/featured", f"{table}/featured", featured_schema)
-    if not resumed:
-        delete_path(spark, staging)
 
 
 def start_featured_stream(
@@ -165,6 +171,6 @@ def start_featured_stream(
     """Bring the featured table up to date with all bar-load files in ``source_dir`` not yet processed, then stop."""
     stream = spark.readStream.schema(BARS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     return (
-        stream.writeStream.foreachBatch(lambda df, batch_id: update_features(df, batch_id, table, sectors, regimes, periods))
+        stream.writeStream.foreachBatch(lambda df, batch_id: update_features(df, table, sectors, regimes, periods))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )

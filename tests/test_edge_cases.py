@@ -15,9 +15,9 @@ from paneldrift.operators.calendars import assign_periods, collect_periods, coll
 from paneldrift.operators.scoring import parse_requests
 from paneldrift.plans import panel
 from paneldrift.schema import FEATURES
-from paneldrift.session import delete_path
+from paneldrift.session import delete_path, write_file
 from paneldrift.sources.sinks import split_counts, write_splits
-from paneldrift.streaming import bars
+from paneldrift.streaming import bars, changes
 
 
 def test_an_infinite_value_only_touches_its_own_frames(spark):
@@ -95,22 +95,31 @@ def test_bodies_must_be_one_json_object_with_numbers(spark):
     assert dict(parsed.dtypes)["received_at"] == "timestamp"
 
 
-def test_an_interrupted_upsert_is_finished_from_its_staged_rows(spark, small, tmp_path, monkeypatch):
+@pytest.mark.parametrize("step", ["replace_partitions", "write_file", "delete_path"])
+def test_an_interrupted_upsert_is_finished_by_the_next(spark, small, tmp_path, monkeypatch, step):
     table, loads = str(tmp_path), spark.read.parquet(f"{small}/bars.parquet")
-    middle = loads.selectExpr("percentile_approx(loaded_at, 0.5)").first()[0]
-    old, new = loads.where(F.col("loaded_at") < middle), loads.where(F.col("loaded_at") >= middle)
-    bars.upsert_batch(old, 0, table)
-    assert not (tmp_path / "staging" / "batch=0").exists()
-
-    def interrupted(spark, staging, current):
-        gone = spark.read.parquet(staging).select("year", "bucket").first()
-        delete_path(spark, f"{current}/year={gone.year}/bucket={gone.bucket}")
-        raise RuntimeError("stopped while replacing partitions")
+    early, late = loads.selectExpr("percentile_approx(loaded_at, array(0.4, 0.7))").first()[0]
+    parts = [loads.where(F.col("loaded_at") < early), loads.where((F.col("loaded_at") >= early) & (F.col("loaded_at") < late)), loads.where(F.col("loaded_at") >= late)]
+    bars.upsert_batch(parts[0], table)
+    assert [p.name for p in (tmp_path / "staging").iterdir() if not p.name.startswith(".")] == ["pending"]
+
+    def interrupted(spark, path, *to):
+        """Stops halfway: a partition of the table is gone, the note is written empty, or a staged file is deleted."""
+        if step == "replace_partitions":
+            gone = spark.read.parquet(path).select("year", "bucket").first()
+            delete_path(spark, f"{to[0]}/year={gone.year}/bucket={gone.bucket}")
+        elif step == "write_file":
+            write_file(spark, path, b"")
+        else:
+            next(tmp_path.glob("staging/*/*.parquet")).unlink()
+        raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(bars, "replace_partitions", interrupted)
-        bars.upsert_batch(new, 1, table)
-    bars.upsert_batch(new, 1, table)
+        patch.setattr(bars if step == "replace_partitions" else changes, step, interrupted)
+        bars.upsert_batch(parts[1], table)
+    # Another load comes first, then the interrupted one is delivered again.
+    bars.upsert_batch(parts[2], table)
+    bars.upsert_batch(parts[1], table)
     got, want = bars.read_current(spark, table), panel.latest_bars(spark, small)
     assert got.exceptAll(want).count() == 0 == want.exceptAll(got).count()
 

@@ -44,7 +44,7 @@ def test_each_batch_equals_the_full_build(spark, inputs, tmp_path, monkeypatch):
         "volume", F.when(F.col("trade_date") == days[len(days) // 2], F.col("volume")))
     batches = [bars.where(F.col("loaded_at") < cut), bars.where(F.col("loaded_at") >= cut), restated]
 
-    features.update_features(batches[0], 0, table, *calendars)
+    features.update_features(batches[0], table, *calendars)
     assert_full_build(spark, table, batches[0], calendars, tmp_path / "a")
 
     def stopped(*_):
@@ -52,15 +52,15 @@ def test_each_batch_equals_the_full_build(spark, inputs, tmp_path, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(features, "replace_months", stopped)
-        features.update_features(batches[1], 1, table, *calendars)
-    features.update_features(batches[1], 1, table, *calendars)
+        features.update_features(batches[1], table, *calendars)
+    features.update_features(batches[1], table, *calendars)
     assert_full_build(spark, table, bars, calendars, tmp_path / "b")
 
     files = lambda: {p.name: p.parent.name for p in (tmp_path / "table" / "featured").rglob("*.parquet")}
     before = files()
-    features.update_features(bars.sample(0.3, seed=1), 2, table, *calendars)
+    features.update_features(bars.sample(0.3, seed=1), table, *calendars)
     assert files() == before
-    features.update_features(batches[2], 3, table, *calendars)
+    features.update_features(batches[2], table, *calendars)
     assert_full_build(spark, table, bars.unionByName(restated), calendars, tmp_path / "c")
     months = {before[name] for name in before.keys() & files().keys()}
     assert min(before.values()) in months and max(before.values()) in months

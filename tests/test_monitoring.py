@@ -163,7 +163,7 @@ def test_batch_upsert_keeps_rows_of_earlier_loads(spark, small, tmp_path):
     bars.where("ticker < 'M'").write.parquet(f"{half}/bars.parquet")
     want = sorted(panel.latest_bars(spark, small).collect())
     table = str(tmp_path / "table")
-    panel.latest_bars(spark, half, table, load_id=0)
-    assert len(want) == panel.latest_bars(spark, small, table, load_id=1).count()
-    again = panel.latest_bars(spark, half, table, load_id=2)
+    panel.latest_bars(spark, half, table)
+    assert len(want) == panel.latest_bars(spark, small, table).count()
+    again = panel.latest_bars(spark, half, table)
     assert again.count() == len(want)
