@@ -340,12 +340,11 @@ def load_model(spark, path: str, net: Network | None = None) -> TrainedAutoencod
 
 
 def error_summary(
-    errors: DataFrame, baseline: str = "baseline", exclude: tuple[str, ...] = ("unknown",), buckets: int = 1
+    errors: DataFrame, baseline: str = "baseline", exclude: tuple[str, ...] = ("unknown",)
 ) -> DataFrame:
     """Per period: n, mean, population std and interpolated 95th percentile of the error; ratio to baseline.
 
-    The percentile is exact and read from running counts (``exact_quantile``); ``buckets`` splits
-    each period's sorted errors into ranges so that no period is sorted in one task.
+    The percentile is exact and read from running counts (``exact_quantile``), so no period is sorted in one task.
     """
     e = errors.where(~F.col("period").isin(*exclude))
     moments = e.groupBy("period").agg(
@@ -353,7 +352,7 @@ def error_summary(
         F.avg("error").alias("mean_error"),
         F.stddev_pop("error").alias("std_error"),
     )
-    p95 = exact_quantile(e, ["period"], "error", 0.95, buckets=buckets, out="p95_error")
+    p95 = exact_quantile(e, ["period"], "error", 0.95, out="p95_error")
     stats = moments.join(p95, "period")
     base = stats.where(F.col("period") == baseline).select("mean_error").first()
     base_mean = F.lit(base["mean_error"] if base is not None else None).cast("double")

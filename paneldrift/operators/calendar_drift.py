@@ -22,20 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paneldrift.functions.binning import bin_index, edge
-from paneldrift.operators.cumulative import running_sums
+from paneldrift.operators.cumulative import ROWS_PER_RANGE, running_sums
 from paneldrift.operators.drift import PSI_BINS, PSI_EPS, complete_rows, psi_scores
-from paneldrift.operators.scoring import (
-    OFFSET_ROW_BYTES,
-    BaselineProfile,
-    baseline_ranks,
-    long_buckets,
-    long_quantile_splits,
-)
+from paneldrift.operators.scoring import BaselineProfile, baseline_ranks
 from paneldrift.schema import FEATURES
-from paneldrift.session import broadcast_threshold
-
-# Distinct values per (feature, range bucket) that one task sorts for the sample ECDFs.
-VALUES_PER_BUCKET = 250_000
 
 
 def quarter_label(date: Column) -> Column:
@@ -70,30 +60,20 @@ def group_baseline_profile(
     summary = counts.groupBy(*group, "feature").agg(
         F.sum("cnt").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
     )
-    return BaselineProfile(summary, counts, None, [], list(features))
+    return BaselineProfile(summary, counts, list(features))
 
 
 def ks_against_profile(
     counts: DataFrame,
     profile: BaselineProfile,
-    buckets: int | None = None,
     group: list[str] | None = None,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Exact KS statistic per (sample, group, feature) of ``counts`` against the baseline profile."""
     group = list(group or [])
     keys = [*group, "feature"]
-    if buckets is None:
-        n = counts.count()
-        buckets = max(1, -(-n // (VALUES_PER_BUCKET * len(profile.features))))
-    ranks = baseline_ranks(counts.select(*keys, "value"), profile, group=group)
-    splits = long_quantile_splits(counts.select("feature", "value"), buckets)
-    located = long_buckets(counts, splits)
-    # The running-sum offsets hold one row per (sample, group, feature, bucket).
-    cells = counts.select("sample", *group).distinct().count()
-    small = cells * len(profile.features) * buckets * OFFSET_ROW_BYTES <= broadcast_threshold(counts.sparkSession)
-    cum = running_sums(
-        located, ["sample", *keys], "value", ["cnt"], bucket="bucket", broadcast_offsets=small
-    )
+    ranks = baseline_ranks(counts.select(*keys, "value"), profile, group, rows_per_range)
+    cum = running_sums(counts, ["sample", *keys], "value", ["cnt"], rows_per_range=rows_per_range)
     j = cum.join(ranks, [*keys, "value"])
     nb = F.col("n").cast("double")
     nc = F.col("tot_cnt").cast("double")

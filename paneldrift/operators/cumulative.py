@@ -1,107 +1,59 @@
-"""Running sums that scale: range buckets plus a small table of bucket offsets.
+"""Running sums over tables of any size, and what is read from them: ranks, quantiles, shares.
 
-A window partitioned by feature alone would sort a whole feature's values in one task. Instead
-values are first cut into ranges that are monotone in the value (``value_buckets``, approximate
-quantiles fitted once); running sums run inside each (group, bucket) and every bucket adds the
-totals of the buckets before it, taken from a table with one row per bucket. Any monotone
-bucketing gives the exact answer, so approximate cut points are safe.
+A window partitioned by feature alone would sort a whole feature's values in one task. A large table is
+instead range-partitioned by (group, value) and written once with the number of each row's range.
+Running sums run inside each (group, range), and every range adds the totals of the ranges before it, taken from
+a table with one row per (group, range). Spark draws the bounds of the ranges from a sample of fixed
+size; any bounds give the exact answer.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paneldrift.sources.sinks import staged
 
-def split_error(buckets: int) -> float:
-    """Rank error of the cut points: a tenth of a range, so that ranges stay even however many there are."""
-    return min(1e-3, 0.1 / buckets)
-
+#: Rows that one task sorts for its running sums.
+ROWS_PER_RANGE = 1_000_000
 
-def quantile_splits(
-    df: DataFrame, cols: list[str], buckets: int, relative_error: float | None = None
-) -> list[list[float]]:
-    """Strictly increasing split points per column for at most ``buckets`` ranges.
 
-    One pass of ``approxQuantile`` over all columns; the driver receives ``buckets - 1`` numbers
-    per column.
-    """
-    inf = float("inf")
-    if buckets <= 1:
-        return [[-inf, inf] for _ in cols]
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(cols, probs, relative_error or split_error(buckets))
-    out = []
-    for qs in cuts:
-        inner = sorted({q for q in qs if q is not None and math.isfinite(q)})
-        out.append([-inf] + inner + [inf])
-    return out
-
-
-def value_buckets(
-    df: DataFrame, cols: list[str], splits: list[list[float]], suffix: str = "__bucket"
-) -> DataFrame:
-    """Add ``<col><suffix>``: the 0-based range of each value under ``splits`` (binary search)."""
-    if all(len(s) == 2 for s in splits):
-        return df.select("*", *[F.lit(0.0).alias(c + suffix) for c in cols])
-    bz = Bucketizer(
-        splitsArray=splits,
-        inputCols=cols,
-        outputCols=[c + suffix for c in cols],
-        handleInvalid="keep",
-    )
-    return bz.transform(df)
+def in_ranges(df: DataFrame, order: list[str], ranges: int) -> DataFrame:
+    """``df``, written once, with ``range``: which of ``ranges`` even ranges of ``order`` a row lies in."""
+    return staged(df.repartitionByRange(ranges, *order).withColumn("range", F.spark_partition_id()), "ranges")
 
 
 def running_sums(
-    df: DataFrame,
-    group: list[str],
-    order: str,
-    sums: list[str],
-    bucket: str | None = None,
-    prefix: str = "cum_",
-    total_prefix: str = "tot_",
-    broadcast_offsets: bool = False,
+    df: DataFrame, group: list[str], order: str, sums: list[str], rows: int | None = None, rows_per_range: int = ROWS_PER_RANGE
 ) -> DataFrame:
-    """Inclusive running sums of ``sums`` in ``order`` within ``group``, plus group totals.
+    """``df`` with inclusive running sums ``cum_<c>`` in ``order`` within ``group``, and group totals ``tot_<c>``.
 
-    ``order`` must be unique within (group, bucket); ``bucket`` must be monotone in ``order``.
-    Without ``bucket`` the window runs over whole groups, which is right when groups are bounded
-    (for example one ticker's days). Set ``broadcast_offsets`` only when the (group, bucket) pairs are
-    known to fit the session's broadcast limit.
+    ``order`` must be unique within a group. Pass the number of ``rows`` where it is known; without it the
+    table is written first, so that counting does not compute it twice.
     """
-    if bucket is None:
-        w = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        wg = Window.partitionBy(*group)
-        return df.select(
-            "*",
-            *[F.sum(c).over(w).alias(prefix + c) for c in sums],
-            *[F.sum(c).over(wg).alias(total_prefix + c) for c in sums],
-        )
-    part = group + [bucket]
-    w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    local = df.select("*", *[F.sum(c).over(w).alias("_r_" + c) for c in sums])
-    totals = df.groupBy(*part).agg(*[F.sum(c).alias("_t_" + c) for c in sums])
-    wb = Window.partitionBy(*group).orderBy(bucket)
+    if rows is None:
+        df = staged(df, "running-sums")
+        rows = df.count()
+    if rows <= rows_per_range:
+        whole = Window.partitionBy(*group)
+        upto = whole.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.select("*", *[F.sum(c).over(upto).alias(f"cum_{c}") for c in sums], *[F.sum(c).over(whole).alias(f"tot_{c}") for c in sums])
+    df = in_ranges(df, [*group, order], -(-rows // rows_per_range))
+    part = [*group, "range"]
+    upto = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = df.select("*", *[F.sum(c).over(upto).alias(f"_local_{c}") for c in sums])
+    totals = df.groupBy(*part).agg(*[F.sum(c).alias(f"_sum_{c}") for c in sums])
+    whole = Window.partitionBy(*group)
+    before = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *part,
-        *[
-            F.coalesce(
-                F.sum("_t_" + c).over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ).alias("_o_" + c)
-            for c in sums
-        ],
-        *[F.sum("_t_" + c).over(Window.partitionBy(*group)).alias(total_prefix + c) for c in sums],
+        *[F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_before_{c}") for c in sums],
+        *[F.sum(f"_sum_{c}").over(whole).alias(f"tot_{c}") for c in sums],
     )
-    # One offsets row per (group, bucket); the rows are already partitioned by that key for the window.
-    out = local.join(F.broadcast(offsets) if broadcast_offsets else offsets, part, "inner")
-    return out.select(
-        *[c for c in local.columns if not c.startswith("_r_")],
-        *[(F.col("_o_" + c) + F.col("_r_" + c)).alias(prefix + c) for c in sums],
-        *[F.col(total_prefix + c) for c in sums],
+    return local.join(offsets, part).select(
+        *[c for c in df.columns if c != "range"],
+        *[(F.col(f"_before_{c}") + F.col(f"_local_{c}")).alias(f"cum_{c}") for c in sums],
+        *[f"tot_{c}" for c in sums],
     )
 
 
@@ -109,36 +61,31 @@ def share(count: Column, total: Column) -> Column:
     return F.try_divide(count.cast("double"), total.cast("double"))
 
 
-def running_counts(df: DataFrame, group: list[str], value: str, buckets: int = 1) -> DataFrame:
+def running_counts(df: DataFrame, group: list[str], value: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Per group and distinct value: its rows ``cnt``, the rows up to it ``cum_cnt`` and the group's ``tot_cnt``."""
     counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("cnt"))
-    bucket = None
-    if buckets > 1:
-        splits = quantile_splits(counts, [value], buckets)
-        counts = value_buckets(counts, [value], splits).withColumn(
-            value + "__bucket", F.col(value + "__bucket").cast("int")
-        )
-        bucket = value + "__bucket"
-    return running_sums(counts, group, value, ["cnt"], bucket=bucket)
+    return running_sums(counts, group, value, ["cnt"], rows_per_range=rows_per_range)
 
 
-def exceeded_by_at_most(df: DataFrame, group: list[str], value: str, share_above: float, buckets: int = 1) -> DataFrame:
+def exceeded_by_at_most(
+    df: DataFrame, group: list[str], value: str, share_above: float, rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
     """Per group, the least ``value`` present that at most ``share_above`` of the group's rows exceed."""
-    cum = running_counts(df, group, value, buckets)
+    cum = running_counts(df, group, value, rows_per_range)
     above = F.col("tot_cnt") - F.col("cum_cnt")
     return cum.where(above <= F.lit(share_above) * F.col("tot_cnt")).groupBy(*group).agg(F.min(value).alias(value))
 
 
 def exact_quantile(
-    df: DataFrame, group: list[str], value: str, q: float, buckets: int = 1, out: str = "quantile"
+    df: DataFrame, group: list[str], value: str, q: float, out: str = "quantile", rows_per_range: int = ROWS_PER_RANGE
 ) -> DataFrame:
     """The ``q`` quantile of ``value`` per group, interpolated linearly between order statistics.
 
     With ``h = q * (n - 1)`` the result is ``v[floor(h)] + (h - floor(h)) * (v[floor(h) + 1] -
-    v[floor(h)])``. The two order statistics are read from running counts per distinct value
-    (range-bucketed when ``buckets > 1``), so no group is ever buffered in one task.
+    v[floor(h)])``. The two order statistics are read from running counts per distinct value, so no
+    group is ever buffered in one task.
     """
-    cum = running_counts(df, group, value, buckets)
+    cum = running_counts(df, group, value, rows_per_range)
     n = F.col("tot_cnt")
     h = F.lit(q) * (n - 1).cast("double")
     k = F.floor(h).cast("long")

@@ -1,6 +1,6 @@
 """Two-sample drift statistics of each feature: a baseline sample against every tested period.
 
-The featured rows are unpivoted once into (group, feature, bucket, value) and reduced to one row
+The featured rows are unpivoted once into (group, feature, value) and reduced to one row
 per distinct value with one count column per sample (baseline first, then each tested period in
 calendar order). Everything else is computed from that count table:
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from paneldrift.functions.binning import bin_index
 from paneldrift.functions.stats import ks_pvalue
-from paneldrift.operators.cumulative import quantile_splits, running_sums, share, value_buckets
+from paneldrift.operators.cumulative import ROWS_PER_RANGE, running_sums, share
 from paneldrift.schema import FEATURES
 
 PSI_EPS = 1e-6
@@ -37,7 +37,6 @@ class SampleCounts:
     counts: DataFrame
     group: list[str]
     periods: list[str]
-    bucketed: bool
 
     @property
     def count_cols(self) -> list[str]:
@@ -64,8 +63,6 @@ def sample_counts(
     baseline: str = "baseline",
     features: list[str] = FEATURES,
     group: list[str] | None = None,
-    buckets: int = 1,
-    relative_error: float | None = None,
 ) -> SampleCounts:
     """Unpivot complete rows of the baseline and tested periods into per-value sample counts."""
     group = list(group or [])
@@ -73,32 +70,22 @@ def sample_counts(
     rows = complete_rows(featured.where(F.col("period").isin(samples)), features).select(
         *group, "period", *[F.col(f).cast("double").alias(f) for f in features]
     )
-    bucketed = buckets > 1
-    if bucketed:
-        splits = quantile_splits(rows, features, buckets, relative_error)
-        rows = value_buckets(rows, features, splits)
-    else:
-        rows = rows.select("*", *[F.lit(0.0).alias(f + "__bucket") for f in features])
     long = rows.select(
         *group,
         "period",
         F.inline(
             F.array(
                 *[
-                    F.struct(
-                        F.lit(f).alias("feature"),
-                        F.col(f).alias("value"),
-                        F.col(f + "__bucket").cast("int").alias("bucket"),
-                    )
+                    F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"))
                     for f in features
                 ]
             )
         ),
     )
-    counts = long.groupBy(*group, "feature", "bucket", "value").agg(
+    counts = long.groupBy(*group, "feature", "value").agg(
         *[F.count_if(F.col("period") == s).alias(f"c{i}") for i, s in enumerate(samples)]
     )
-    return SampleCounts(counts, group, list(tested), bucketed)
+    return SampleCounts(counts, group, list(tested))
 
 
 def _per_period(sc: SampleCounts, per_feature: DataFrame, fields: dict[str, str]) -> DataFrame:
@@ -113,12 +100,10 @@ def _per_period(sc: SampleCounts, per_feature: DataFrame, fields: dict[str, str]
     return per_feature.select(*sc.group, "feature", "n_baseline", F.inline(F.array(*structs)))
 
 
-def ks_statistics(sc: SampleCounts) -> DataFrame:
+def ks_statistics(sc: SampleCounts, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """D, n_baseline and n_current per (group, period, feature); empty samples give no row."""
     cols = sc.count_cols
-    cum = running_sums(
-        sc.counts, sc.group + ["feature"], "value", cols, bucket="bucket" if sc.bucketed else None
-    )
+    cum = running_sums(sc.counts, [*sc.group, "feature"], "value", cols, sc.counts.count(), rows_per_range)
     base_cdf = share(F.col("cum_c0"), F.col("tot_c0"))
     gaps = [
         F.max(F.abs(base_cdf - share(F.col(f"cum_{c}"), F.col(f"tot_{c}")))).alias(f"d{i}")
@@ -363,7 +348,7 @@ def approx_ks_statistics(
     counts = points_long.groupBy("feature", "value").agg(
         *[F.count_if(F.col("period") == s).alias(f"c{i}") for i, s in enumerate(samples)]
     )
-    sc = SampleCounts(counts, [], list(tested), False)
+    sc = SampleCounts(counts, [], list(tested))
     approx = ks_statistics(sc).select("period", "feature", "ks_statistic")
     sizes = sketches.select("period", "feature", "n")
     base_n = sizes.where(F.col("period") == baseline).select("feature", F.col("n").alias("n_baseline"))

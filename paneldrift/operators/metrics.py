@@ -1,7 +1,7 @@
 """Classifier and score metrics computed exactly from counts per distinct score.
 
 ROC AUC and average precision need, for each distinct score, the positives and negatives at or
-below it: running sums over the score order, by the bucketed method of ``cumulative`` so that no
+below it: running sums over the score order, by the method of ``cumulative`` so that no
 task sorts a whole group.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paneldrift.operators.cumulative import quantile_splits, running_sums, value_buckets
+from paneldrift.operators.cumulative import ROWS_PER_RANGE, running_sums
 
 ALL = "all"
 
@@ -28,20 +28,12 @@ def with_overall(counts: DataFrame, group: str, overall: str = ALL) -> DataFrame
     return counts.unionByName(total.select(F.lit(overall).alias(group), "score", "pos", "neg"))
 
 
-def _cumulative(counts: DataFrame, group: list[str], buckets: int) -> DataFrame:
-    if buckets > 1:
-        splits = quantile_splits(counts, ["score"], buckets)
-        b = value_buckets(counts, ["score"], splits).withColumn("score__bucket", F.col("score__bucket").cast("int"))
-        return running_sums(b, group, "score", ["pos", "neg"], bucket="score__bucket")
-    return running_sums(counts, group, "score", ["pos", "neg"])
-
-
-def ranking_metrics(counts: DataFrame, group: list[str], buckets: int = 1) -> DataFrame:
+def ranking_metrics(counts: DataFrame, group: list[str], rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Per group: rows, positives, ROC AUC (ties count half) and average precision.
 
     Both are 0.0 when the group holds one class only.
     """
-    cum = _cumulative(counts, group, buckets)
+    cum = running_sums(counts, group, "score", ["pos", "neg"], rows_per_range=rows_per_range)
     p, n = F.col("tot_pos").cast("double"), F.col("tot_neg").cast("double")
     neg_below = (F.col("cum_neg") - F.col("neg")).cast("double")
     tp_ge = (F.col("tot_pos") - F.col("cum_pos") + F.col("pos")).cast("double")
@@ -65,14 +57,14 @@ def ranking_metrics(counts: DataFrame, group: list[str], buckets: int = 1) -> Da
     )
 
 
-def roc_auc(scored: DataFrame, score: str, label: str, by: str | None = None, buckets: int = 1) -> DataFrame:
+def roc_auc(scored: DataFrame, score: str, label: str, by: str | None = None) -> DataFrame:
     counts = score_counts(scored, score, label, by)
-    return ranking_metrics(counts, [by] if by else [], buckets).drop("ap")
+    return ranking_metrics(counts, [by] if by else []).drop("ap")
 
 
-def average_precision(scored: DataFrame, score: str, label: str, by: str | None = None, buckets: int = 1) -> DataFrame:
+def average_precision(scored: DataFrame, score: str, label: str, by: str | None = None) -> DataFrame:
     counts = score_counts(scored, score, label, by)
-    return ranking_metrics(counts, [by] if by else [], buckets).drop("auc")
+    return ranking_metrics(counts, [by] if by else []).drop("auc")
 
 
 def classification_report(scored: DataFrame, label: str = "drift_label", prediction: str = "prediction") -> DataFrame:
@@ -132,10 +124,10 @@ def classification_report(scored: DataFrame, label: str = "drift_label", predict
 
 
 def evaluate_by_period(
-    scored: DataFrame, periods: list[str], score: str = "probability", label: str = "drift_label", buckets: int = 1
+    scored: DataFrame, periods: list[str], score: str = "probability", label: str = "drift_label"
 ) -> DataFrame:
     """Per listed period with rows: rows, mean score and ROC AUC of the score against the label."""
     rows = scored.where(F.col("period").isin(periods))
     means = rows.groupBy("period").agg(F.count(F.lit(1)).alias("rows"), F.avg(score).alias("mean_probability"))
-    auc = roc_auc(rows, score, label, by="period", buckets=buckets).select("period", "auc")
+    auc = roc_auc(rows, score, label, by="period").select("period", "auc")
     return means.join(auc, "period").select("period", "rows", "mean_probability", "auc")

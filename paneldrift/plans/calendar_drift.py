@@ -62,8 +62,6 @@ def sector_quarterly_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     profile = cd.BaselineProfile(
         spark.read.parquet(f"{root}/baseline_summary"),
         spark.read.parquet(f"{root}/baseline_values"),
-        None,
-        [],
         list(FEATURES),
     )
     write_table(cd.sample_value_counts(rows, cd.quarter_label(F.col("date")), FEATURES, SECTOR), f"{root}/counts")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,10 @@ from paneldrift.operators.calendars import collect_periods
 from paneldrift.plans.pipeline import build_from_dir, featured_rows
 from paneldrift.schema import FEATURES
 from paneldrift.session import run_dir
-from paneldrift.sources.sinks import write_json, write_table
+from paneldrift.sources.sinks import staged, write_json, write_table
 from paneldrift.sources.tables import read_table
 
 BASELINE = "baseline"
-# Values per (feature, range bucket) that one task sorts in the exact KS running sums.
-VALUES_PER_BUCKET = 250_000
 
 
 def tested_periods(spark: SparkSession, tables_dir: str, baseline: str = BASELINE) -> list[str]:
@@ -29,37 +27,17 @@ def period_labels_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "periods").select("period", "drift_label")
 
 
-def auto_buckets(featured: DataFrame, values_per_bucket: int = VALUES_PER_BUCKET) -> int:
-    """Range buckets per feature so that each holds about ``values_per_bucket`` rows."""
-    n = featured.count()
-    return max(1, math.ceil(n / values_per_bucket))
-
-
 def counts_for(
-    spark: SparkSession,
-    featured: DataFrame,
-    tables_dir: str,
-    group: list[str] | None = None,
-    buckets: int | None = None,
+    spark: SparkSession, featured: DataFrame, tables_dir: str, group: list[str] | None = None
 ) -> drift.SampleCounts:
-    if buckets is None:
-        buckets = 1 if group == ["ticker"] else auto_buckets(featured)
-    sc = drift.sample_counts(
-        featured, tested_periods(spark, tables_dir), BASELINE, FEATURES, group=group, buckets=buckets
-    )
-    return materialize_counts(spark, sc)
-
-
-def materialize_counts(spark: SparkSession, sc: drift.SampleCounts) -> drift.SampleCounts:
-    """Write the per-value sample counts once; KS, PSI and their summaries all read them."""
-    path = run_dir(spark, "sample-counts") + "/counts"
-    write_table(sc.counts, path)
-    return drift.SampleCounts(spark.read.parquet(path), sc.group, sc.periods, sc.bucketed)
+    """The per-value sample counts, written once; KS, PSI and their summaries all read them."""
+    sc = drift.sample_counts(featured, tested_periods(spark, tables_dir), BASELINE, FEATURES, group=group)
+    return replace(sc, counts=staged(sc.counts, "sample-counts"))
 
 
-def ks_statistics(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
+def ks_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact two-sample KS statistic per tested period and feature."""
-    sc = counts_for(spark, featured_rows(spark, tables_dir), tables_dir, buckets=buckets)
+    sc = counts_for(spark, featured_rows(spark, tables_dir), tables_dir)
     return drift.ks_statistics(sc)
 
 
@@ -69,8 +47,8 @@ def ks_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("period", "feature", "ks_statistic", "p_value", "drift")
 
 
-def psi_histograms(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
-    sc = counts_for(spark, featured_rows(spark, tables_dir), tables_dir, buckets=buckets)
+def psi_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sc = counts_for(spark, featured_rows(spark, tables_dir), tables_dir)
     return drift.psi_histograms(sc)
 
 
@@ -142,7 +120,7 @@ def sector_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ticker_drift_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean KS over features per ticker and period against the ticker's own baseline."""
-    sc = counts_for(spark, featured_rows(spark, tables_dir), tables_dir, group=["ticker"], buckets=1)
+    sc = counts_for(spark, featured_rows(spark, tables_dir), tables_dir, group=["ticker"])
     ks = drift.ks_statistics(sc)
     order = F.array_position(F.array(*[F.lit(f) for f in FEATURES]), F.col("feature"))
     return ks.groupBy("ticker", "period").agg(
@@ -172,7 +150,7 @@ def ticker_psi_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     Complements the KS ranking with a binned test; the per-ticker ranges are as many as tickers,
     so they are joined without a broadcast.
     """
-    sc = counts_for(spark, featured_rows(spark, tables_dir), tables_dir, group=["ticker"], buckets=1)
+    sc = counts_for(spark, featured_rows(spark, tables_dir), tables_dir, group=["ticker"])
     psi = drift.psi_scores(drift.psi_histograms(sc, broadcast_ranges=False), group=["ticker"])
     return psi.groupBy("ticker", "period").agg(
         F.avg("psi").alias("mean_psi"),

@@ -13,7 +13,7 @@ from paneldrift.operators import autoencoder as ae
 from paneldrift.operators import classifier as clf
 from paneldrift.operators import compare, metrics, scaling
 from paneldrift.operators.calendars import collect_periods
-from paneldrift.plans.drift import BASELINE, auto_buckets, ks_statistics, period_labels_table, psi_scores
+from paneldrift.plans.drift import BASELINE, ks_statistics, period_labels_table, psi_scores
 from paneldrift.plans.pipeline import featured_rows
 from paneldrift.schema import FEATURES
 from paneldrift.session import run_dir, tables_version
@@ -88,7 +88,7 @@ def drift_periods(spark: SparkSession, tables_dir: str) -> list[str]:
 def classifier_period_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, mean drift probability and ROC AUC of the classifier per drift period; written."""
     scored = classifier_predictions(spark, tables_dir)
-    out = metrics.evaluate_by_period(scored, drift_periods(spark, tables_dir), buckets=auto_buckets(scored))
+    out = metrics.evaluate_by_period(scored, drift_periods(spark, tables_dir))
     path = _classifier_path(spark, tables_dir, CLASSIFIER_ROUNDS) + "/period_metrics"
     write_table(out, path)
     return spark.read.parquet(path).select("period", "rows", "mean_probability", "auc")
@@ -117,7 +117,7 @@ def train_drift_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _feature_score(spark: SparkSession, tables_dir: str, feature: str) -> DataFrame:
     rows = featured_rows(spark, tables_dir).where(F.col("drift_label").isin(0, 1))
     counts = metrics.score_counts(rows.withColumn("_s", F.round(F.col(feature), 9)), "_s", "drift_label", "period")
-    return metrics.ranking_metrics(metrics.with_overall(counts, "period"), ["period"], buckets=auto_buckets(rows))
+    return metrics.ranking_metrics(metrics.with_overall(counts, "period"), ["period"])
 
 
 def feature_score_auc(spark: SparkSession, tables_dir: str, feature: str = "volatility_ratio") -> DataFrame:
@@ -180,7 +180,7 @@ def error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "error-summary")
     write_table(errors, f"{root}/errors")
     errors = spark.read.parquet(f"{root}/errors")
-    out = ae.error_summary(errors, BASELINE, buckets=auto_buckets(errors))
+    out = ae.error_summary(errors, BASELINE)
     write_table(out, f"{root}/summary")
     back = spark.read.parquet(f"{root}/summary")
     write_json(back, f"{root}/summary_json")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paneldrift.operators import calendar_drift as cd
 from paneldrift.operators import cumulative, drift, monitoring, scoring
 from paneldrift.operators.calendars import collect_periods, collect_regimes
-from paneldrift.plans.drift import BASELINE, auto_buckets, psi_scores_of
+from paneldrift.plans.drift import BASELINE, psi_scores_of
 from paneldrift.plans.models import load_autoencoder
 from paneldrift.plans.pipeline import build_feature_tables, featured_rows
 from paneldrift.plans.scoring import load_profile, score_valid
@@ -122,10 +122,9 @@ def calibrate_vote_thresholds(spark: SparkSession, tables_dir: str, out_dir: str
     )
     scores = _written(scored.join(rows.select("request_id", "period", "drift_label"), "request_id"), f"{root}/scores")
     baseline = scores.where(F.col("period") == BASELINE)
-    buckets = auto_buckets(baseline)
     limits = {}
     for method in ("ks", "psi", "ae"):
-        least = cumulative.exceeded_by_at_most(baseline, [], f"{method}_score", FALSE_ALARM_SHARE, buckets).first()
+        least = cumulative.exceeded_by_at_most(baseline, [], f"{method}_score", FALSE_ALARM_SHARE).first()
         limits[method] = least[0]
     known = scores.where(F.col("period") != "unknown")
     if None in limits.values():

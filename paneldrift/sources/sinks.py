@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paneldrift.session import run_dir
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what a previous run wrote there."""
@@ -14,6 +16,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder under the shared one and read back, so that later steps compute it once."""
+    path = f"{run_dir(df.sparkSession, name)}/table"
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_json(df: DataFrame, path: str) -> None:
     """Write ``df`` as JSON lines, one object per row, replacing a previous run's output."""
     df.write.mode("overwrite").json(path)

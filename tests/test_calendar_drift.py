@@ -49,9 +49,9 @@ def test_ks_and_psi_match_brute_force(spark, samples):
         rows += [("other", q, float(x), float(y)) for x, y in zip(a, b)]
     rows.append(("other", "q1", None, 1.0))  # incomplete row: left out of every sample
     df = spark.createDataFrame(rows, "period string, quarter string, a double, b double")
-    profile = scoring.baseline_profile(df, ["a", "b"], "baseline", buckets=3)
+    profile = scoring.baseline_profile(df, ["a", "b"], "baseline")
     counts = cd.sample_value_counts(df.where(F.col("period") != "baseline"), F.col("quarter"), ["a", "b"])
-    ks = {(r["sample"], r["feature"]): r for r in cd.ks_against_profile(counts, profile, buckets=2).collect()}
+    ks = {(r["sample"], r["feature"]): r for r in cd.ks_against_profile(counts, profile, rows_per_range=50).collect()}
     psi = {(r["sample"], r["feature"]): r["psi"] for r in cd.psi_against_profile(counts, profile).collect()}
     assert len(ks) == len(psi) == 6
     for q, (a, b) in cur.items():
@@ -81,27 +81,27 @@ def test_grouped_samples_use_their_own_baseline(spark):
     df = spark.createDataFrame(rows, "period string, quarter string, sector string, a double")
     profile = cd.group_baseline_profile(df.where(F.col("period") == "baseline"), ["sector"], ["a"])
     counts = cd.sample_value_counts(df.where(F.col("period") != "baseline"), F.col("quarter"), ["a"], ["sector"])
-    ks = {r["sector"]: r["ks_statistic"] for r in cd.ks_against_profile(counts, profile, buckets=2, group=["sector"]).collect()}
+    ks = {r["sector"]: r["ks_statistic"] for r in cd.ks_against_profile(counts, profile, group=["sector"]).collect()}
     psi = {r["sector"]: r["psi"] for r in cd.psi_against_profile(counts, profile, group=["sector"]).collect()}
     for g, (base, cur) in data.items():
         assert ks[g] == pytest.approx(brute_ks(base, cur), abs=1e-12)
         assert psi[g] == pytest.approx(brute_psi(base, cur), rel=1e-9, abs=1e-12)
 
 
-@pytest.mark.parametrize("buckets", [1, 2, 5])
-def test_baseline_ranks_match_searchsorted(spark, buckets):
-    rng = np.random.default_rng(20 + buckets)
+@pytest.mark.parametrize("rows", [10_000, 60, 20])
+def test_baseline_ranks_match_searchsorted(spark, rows):
+    rng = np.random.default_rng(rows)
     base = {"a": rng.integers(0, 15, 200).astype(float), "b": np.round(rng.normal(size=150), 2)}
     probes = {"a": np.array([-1.0, 0.0, 7.0, 7.5, 14.0, 20.0]), "b": np.concatenate([base["b"][:20], [-9.0, 9.0]])}
-    rows = [("baseline", "a", float(v)) for v in base["a"]] + [("baseline", "b", float(v)) for v in base["b"]]
-    long = spark.createDataFrame(rows, "period string, feature string, value double")
+    values = [("baseline", f, float(v)) for f in base for v in base[f]]
+    long = spark.createDataFrame(values, "period string, feature string, value double")
     counts = long.groupBy("feature", "value").count().withColumnRenamed("count", "cnt")
     summary = counts.groupBy("feature").agg(F.sum("cnt").alias("n"))
-    profile = scoring.BaselineProfile(summary, counts, None, [], ["a", "b"])
+    profile = scoring.BaselineProfile(summary, counts, ["a", "b"])
     probe_df = spark.createDataFrame(
         [(f, float(v)) for f, vs in probes.items() for v in vs], "feature string, value double"
     )
-    got = {(r["feature"], r["value"]): (r["lt"], r["le"], r["n"]) for r in scoring.baseline_ranks(probe_df, profile, buckets).collect()}
+    got = {(r["feature"], r["value"]): (r["lt"], r["le"], r["n"]) for r in scoring.baseline_ranks(probe_df, profile, rows_per_range=rows).collect()}
     for f, vs in probes.items():
         sorted_base = np.sort(base[f])
         for v in vs:

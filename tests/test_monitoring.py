@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from paneldrift.operators import cumulative, monitoring, scoring
 from paneldrift.plans import monitoring as jobs
@@ -124,11 +125,11 @@ def test_equal_infinite_values_are_no_change(spark):
     assert got[FEATURES[1]] == ("p", 2, 1, FEATURES[1], 1, 2.0)
 
 
-@pytest.mark.parametrize("buckets", [1, 7])
-def test_least_value_that_few_rows_exceed(spark, buckets):
+@pytest.mark.parametrize("rows", [10_000, 70])
+def test_least_value_that_few_rows_exceed(spark, rows):
     values = np.round(np.random.default_rng(3).normal(size=999), 2)
     df = spark.createDataFrame(pd.DataFrame({"v": values}))
-    got = cumulative.exceeded_by_at_most(df, [], "v", 0.05, buckets).first()["v"]
+    got = cumulative.exceeded_by_at_most(df, [], "v", 0.05, rows).first()["v"]
     assert got == min(v for v in values if (values > v).mean() <= 0.05)
 
 
@@ -141,14 +142,12 @@ def test_calibrated_thresholds_are_seldom_exceeded_and_can_be_read(spark, small,
     assert used["ks"] == limits["ks_threshold"]
 
 
-def test_many_requested_ranges_stay_even(spark):
+def test_ranges_are_even_and_in_order(spark):
     df = spark.range(200_000).selectExpr("CAST(hash(id) AS double) AS value")
-    splits = cumulative.quantile_splits(df, ["value"], 2_000)
-    sizes = cumulative.value_buckets(df, ["value"], splits).groupBy("value__bucket").count().toPandas()["count"]
-    assert len(sizes) > 1_900 and sizes.max() < 200
-    long = df.selectExpr("'f' AS feature", "value").unionByName(spark.sql("SELECT 'g' AS feature, 1D AS value"))
-    cuts = scoring.long_quantile_splits(long, 4)
-    assert scoring.long_buckets(long, cuts).where("feature = 'f'").select("bucket").distinct().count() == 4
+    ranges = cumulative.in_ranges(df, ["value"], 100).groupBy("range").agg(F.count("*").alias("n"), F.min("value"), F.max("value"))
+    rows = sorted(tuple(r) for r in ranges.collect())
+    assert len(rows) == 100 and max(r[1] for r in rows) < 6000
+    assert all(a[3] < b[2] for a, b in zip(rows, rows[1:]))
 
 
 def test_rerun_replaces_the_named_output(spark, small, tmp_path):

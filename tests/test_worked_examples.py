@@ -19,9 +19,9 @@ def one_feature(spark, base, cur, feature="x"):
     return spark.createDataFrame(rows, f"period string, {feature} double")
 
 
-def ks_of(spark, base, cur, buckets=1):
-    sc = drift.sample_counts(one_feature(spark, base, cur), ["current"], "baseline", ["x"], buckets=buckets)
-    return drift.ks_statistics(sc).first()["ks_statistic"]
+def ks_of(spark, base, cur, **size):
+    sc = drift.sample_counts(one_feature(spark, base, cur), ["current"], "baseline", ["x"])
+    return drift.ks_statistics(sc, **size).first()["ks_statistic"]
 
 
 def psi_of(spark, base, cur):
@@ -53,14 +53,14 @@ def test_ks_examples(spark):
     assert ks_of(spark, [0, 0, 0, 1], [0, 1, 1, 1]) == pytest.approx(0.5)
 
 
-def test_ks_independent_of_buckets(spark):
+def test_ks_independent_of_ranges(spark):
     import random
 
     rnd = random.Random(7)
     base = [rnd.gauss(0, 1) for _ in range(400)] + [0.0] * 30
     cur = [rnd.gauss(0.3, 1.2) for _ in range(300)] + [0.0] * 10
     exact = ks_of(spark, base, cur)
-    assert ks_of(spark, base, cur, buckets=7) == pytest.approx(exact, abs=1e-15)
+    assert ks_of(spark, base, cur, rows_per_range=90) == pytest.approx(exact, abs=1e-15)
     assert ks_of(spark, cur, base) == pytest.approx(exact, abs=1e-15)
     assert ks_of(spark, [math.exp(v) for v in base], [math.exp(v) for v in cur]) == pytest.approx(exact, abs=1e-15)
 
@@ -113,8 +113,8 @@ def test_baseline_scaling(spark):
 def test_auc_and_average_precision(spark):
     df = spark.createDataFrame([(0.1, 0), (0.4, 0), (0.35, 1), (0.8, 1)], "s double, y int")
     counts = metrics.score_counts(df, "s", "y")
-    for buckets in (1, 3):
-        r = metrics.ranking_metrics(counts, [], buckets).first()
+    for rows in (100, 2):
+        r = metrics.ranking_metrics(counts, [], rows).first()
         assert r["auc"] == pytest.approx(0.75)
         assert r["ap"] == pytest.approx(0.833333, abs=1e-6)
     one = metrics.ranking_metrics(metrics.score_counts(df.where("y = 1"), "s", "y"), []).first()
@@ -154,12 +154,11 @@ def test_vote_at_thresholds(spark):
     assert [(r["votes"], r["c"]) for r in out] == [(0, "none"), (3, "high")]
 
 
-def test_running_sums_bucketed_equals_plain(spark):
+def test_running_sums_in_ranges_equal_plain(spark):
     df = spark.range(1000).select((F.col("id") % 37).alias("g"), ((F.col("id") * 7919) % 1000).cast("double").alias("v"), F.lit(1).alias("c"))
     plain = running_sums(df, ["g"], "v", ["c"]).select("g", "v", "cum_c", "tot_c")
-    b = df.withColumn("bk", (F.col("v") / 100).cast("int"))
-    bucketed = running_sums(b, ["g"], "v", ["c"], bucket="bk").select("g", "v", "cum_c", "tot_c")
-    assert plain.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(plain).count() == 0
+    ranged = running_sums(df, ["g"], "v", ["c"], rows_per_range=90).select("g", "v", "cum_c", "tot_c")
+    assert plain.exceptAll(ranged).count() == 0 and ranged.exceptAll(plain).count() == 0
 
 
 def test_fast_bin_rule_equals_edge_count(spark):
@@ -188,13 +187,13 @@ def test_exact_quantile_matches_numpy(spark):
     vals = np.concatenate([rng.exponential(size=997), [0.5] * 40])
     df = spark.createDataFrame([("a" if i % 3 else "b", float(v)) for i, v in enumerate(vals)], "g string, e double")
     want = {g: np.percentile(vals[[(i % 3 != 0) == (g == "a") for i in range(len(vals))]], 95) for g in ("a", "b")}
-    for buckets in (1, 6):
-        got = {r["g"]: r["quantile"] for r in exact_quantile(df, ["g"], "e", 0.95, buckets).collect()}
+    for rows in (10_000, 150):
+        got = {r["g"]: r["quantile"] for r in exact_quantile(df, ["g"], "e", 0.95, rows_per_range=rows).collect()}
         assert got["a"] == pytest.approx(want["a"], rel=1e-12)
         assert got["b"] == pytest.approx(want["b"], rel=1e-12)
 
 
-def test_point_ks_matches_brute_force_with_buckets(spark):
+def test_point_ks_matches_brute_force(spark):
     import numpy as np
 
     rng = np.random.default_rng(11)
@@ -203,7 +202,7 @@ def test_point_ks_matches_brute_force_with_buckets(spark):
     prof = _profile(spark, base)
     req = spark.createDataFrame([(i, [float(x)]) for i, x in enumerate(reqs)], "request_id long, features array<double>")
     want = {i: max((base < x).sum(), (base > x).sum()) / len(base) for i, x in enumerate(reqs)}
-    for buckets in (1, 5):
-        got = {r["request_id"]: r["ks_score"] for r in scoring.point_ks(req, prof, buckets=buckets).collect()}
+    for rows, frequent in ((10_000, 1000), (60, 10), (60, 1)):
+        got = {r["request_id"]: r["ks_score"] for r in scoring.point_ks(req, prof, frequent, rows).collect()}
         assert got.keys() == want.keys()
         assert all(abs(got[i] - want[i]) < 1e-12 for i in want)
