@@ -165,7 +165,9 @@ def train_local(
     return state, history
 
 
-_ROUND_SCHEMA = "part int, kind string, pos int, value double"
+#: Partitions' results that one task adds up.
+FAN_IN = 16
+_ROUND_SCHEMA = "part int, totals array<double>"
 
 
 @dataclass
@@ -204,8 +206,8 @@ def fit_autoencoder(
         epoch = 0
         while epoch < epochs:
             round_epochs = list(range(epoch, min(epochs, epoch + local_epochs)))
-            rows_out = _train_round(data, net, global_state, round_epochs, batch_size, lr, seed, features)
-            global_state, round_history = _average(rows_out, global_state, round_epochs)
+            trained = _train_round(data, net, global_state, round_epochs, batch_size, lr, seed, features)
+            global_state, round_history = _average(summed(trained, parts), global_state, round_epochs)
             history.extend(round_history)
             epoch += len(round_epochs)
     finally:
@@ -213,76 +215,53 @@ def fit_autoencoder(
     return TrainedAutoencoder(net, global_state.params, list(features), history)
 
 
-def _train_round(data, net, state, round_epochs, batch_size, lr, seed, features):
-    """One round of local training on every partition, summed position by position in Spark."""
+def _train_round(data, net, state, round_epochs, batch_size, lr, seed, features) -> DataFrame:
+    """One round of local training on every partition; each returns one row with all that ``_average`` needs."""
     params, m, v, t = state.params, state.m, state.v, state.t
 
     def run(batches):
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        frames = [b for b in batches]
-        if not frames:
-            return
-        x = np.concatenate([f[features].to_numpy(dtype=np.float64) for f in frames])
-        if len(x) == 0:
+        frames = [f[features].to_numpy(dtype=np.float64) for f in batches]
+        n = sum(map(len, frames))
+        if not n:
             return
         local = AdamState(params.copy(), m.copy(), v.copy(), t)
-        local, hist = train_local(net, local, x, round_epochs, batch_size, lr, seed, part)
-        n = float(len(x))
-        pieces = [
-            ("params", local.params * n),
-            ("m", local.m * n),
-            ("v", local.v * n),
-            ("loss", np.array([h[0] for h in hist], dtype=np.float64)),
-            ("batches", np.array([h[1] for h in hist], dtype=np.float64)),
-            ("steps", np.array([(local.t - t) * n])),
-            ("rows", np.array([n])),
-            ("partitions", np.array([1.0])),
-        ]
-        yield pd.DataFrame(
-            {
-                "part": np.int32(part),
-                "kind": np.concatenate([np.repeat(k, len(a)) for k, a in pieces]),
-                "pos": np.concatenate([np.arange(len(a), dtype=np.int32) for _, a in pieces]),
-                "value": np.concatenate([a for _, a in pieces]),
-            }
-        )
-
-    ordered = F.array_sort(F.collect_list(F.struct("part", "value")))
-    total = F.aggregate(ordered, F.lit(0.0), lambda acc, s: acc + s["value"])
-    return (
-        data.mapInPandas(run, _ROUND_SCHEMA)
-        .groupBy("kind", "pos")
-        .agg(total.alias("total"))
-        .collect()
-    )
+        local, hist = train_local(net, local, np.concatenate(frames), round_epochs, batch_size, lr, seed, part)
+        losses, counts = np.array(hist, dtype=np.float64).T
+        # Weights count by the partition's rows; the rest are plain sums.
+        totals = np.concatenate([n * local.params, n * local.m, n * local.v, losses, counts, [n * (local.t - t), n, 1]])
+        yield pd.DataFrame({"part": np.array([part], np.int32), "totals": [totals]})
 
+    return data.mapInPandas(run, _ROUND_SCHEMA)
 
-def _average(rows, state: AdamState, round_epochs):
-    sums: dict[str, dict[int, float]] = {}
-    for r in rows:
-        sums.setdefault(r["kind"], {})[r["pos"]] = r["total"]
 
-    def vector(kind: str, size: int) -> np.ndarray:
-        got = sums.get(kind, {})
-        return np.array([got.get(i, 0.0) for i in range(size)], dtype=np.float64)
+def summed(rows: DataFrame, parts: int) -> np.ndarray:
+    """The sum of the ``totals`` of up to ``parts`` partitions.
 
-    n_rows = sums["rows"][0]
-    size = state.params.size
-    params = vector("params", size) / n_rows
-    m = vector("m", size) / n_rows
-    v = vector("v", size) / n_rows
-    steps = int(round(sums["steps"][0] / n_rows))
-    partitions = int(round(sums["partitions"][0]))
-    history = []
-    for k, epoch in enumerate(round_epochs):
-        loss = sums["loss"][k]
-        batches = sums["batches"][k]
-        history.append(
-            {"epoch": epoch + 1, "loss": loss / batches, "batches": int(batches), "partitions": partitions}
-        )
-    return AdamState(params, m, v, state.t + steps), history
+    Whole vectors are added ``FAN_IN`` at a time, in the order of partitions so that runs repeat exactly, and the
+    sums again, until one is left for the driver.
+    """
+
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("part")
+        return pd.DataFrame({"part": group["part"].iloc[:1] // FAN_IN, "totals": [np.sum(np.stack(group["totals"]), axis=0)]})
+
+    while parts > 1:
+        rows = rows.groupBy(F.floor(F.col("part") / FAN_IN)).applyInPandas(add, _ROUND_SCHEMA)
+        parts = math.ceil(parts / FAN_IN)
+    return np.array(rows.collect()[0]["totals"])
+
+
+def _average(totals: np.ndarray, state: AdamState, round_epochs) -> tuple[AdamState, list[dict]]:
+    size, epochs = state.params.size, len(round_epochs)
+    params, m, v, losses, counts, (steps, rows, partitions) = np.split(totals, np.cumsum([size, size, size, epochs, epochs]))
+    history = [
+        {"epoch": epoch + 1, "loss": float(loss / count), "batches": int(count), "partitions": int(partitions)}
+        for epoch, loss, count in zip(round_epochs, losses, counts)
+    ]
+    return AdamState(params / rows, m / rows, v / rows, state.t + round(steps / rows)), history
 
 
 def reconstruction_errors(

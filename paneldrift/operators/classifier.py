@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -105,9 +106,19 @@ def fit_classifier(
     model = gbt.fit(train)
     if held_out.isEmpty():
         return model
-    rounds = best_round(model.evaluateEachIteration(held_out), patience)
-    # The same seed grows the same trees, so a shorter fit is the longer one cut off.
-    return model if rounds == max_iter else gbt.setMaxIter(rounds).fit(train)
+    return first_rounds(model, best_round(model.evaluateEachIteration(held_out), patience))
+
+
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model as it was after its first ``rounds`` rounds: later ones add trees and change no earlier tree."""
+    java = model._java_obj
+    gateway = SparkContext._active_spark_context._gateway
+    trees = gateway.new_array(gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    for i in range(rounds):
+        trees[i], weights[i] = java.trees()[i], java.treeWeights()[i]
+    cut = gateway.jvm.org.apache.spark.ml.classification.GBTClassificationModel(java.uid(), trees, weights)
+    return model._copyValues(GBTClassificationModel(cut))
 
 
 def best_round(losses: list[float], patience: int) -> int:

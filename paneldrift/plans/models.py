@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from paneldrift.operators import autoencoder as ae
 from paneldrift.operators import classifier as clf
-from paneldrift.operators import compare, metrics, scaling
+from paneldrift.operators import compare, drift, metrics, scaling
 from paneldrift.operators.calendars import collect_periods
-from paneldrift.plans.drift import BASELINE, ks_statistics, period_labels_table, psi_scores
+from paneldrift.plans.drift import BASELINE, counts_for, period_labels_table
 from paneldrift.plans.pipeline import featured_rows
 from paneldrift.schema import FEATURES
 from paneldrift.session import run_dir, tables_version
@@ -188,7 +188,9 @@ def error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _exact_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    means = compare.period_means(ks_statistics(spark, tables_dir), psi_scores(spark, tables_dir), period_labels_table(spark, tables_dir))
+    counts = counts_for(spark, featured_rows(spark, tables_dir), tables_dir)
+    psi = drift.psi_scores(drift.psi_histograms(counts))
+    means = compare.period_means(drift.ks_statistics(counts), psi, period_labels_table(spark, tables_dir))
     return compare.method_scores(means)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from paneldrift.operators import autoencoder as ae
 from paneldrift.operators import classifier as clf
+from paneldrift.schema import FEATURES
 
 
 def test_gradient_matches_finite_differences():
@@ -34,6 +35,33 @@ def test_training_lowers_loss_and_repeats(spark):
     assert np.array_equal(a.params, b.params)
 
 
+def test_four_partitions_learn_about_as_well_as_one(spark):
+    rng = np.random.default_rng(4)
+    cols = [f"f{i}" for i in range(13)]
+    hidden = rng.normal(size=(2000, 3)) @ rng.normal(size=(3, 13))
+    df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(hidden)], "id long, " + ", ".join(f"{c} double" for c in cols))
+    fit = lambda rows: ae.fit_autoencoder(df, cols, epochs=30, batch_size=16, rows_per_partition=rows, order_by=("id",)).history
+    one, four = fit(2000), fit(500)
+    assert (one[-1]["partitions"], four[-1]["partitions"]) == (1, 4)
+    assert one[-1]["loss"] < one[0]["loss"] / 3 and four[-1]["loss"] < 1.2 * one[-1]["loss"]
+
+
+def test_vectors_of_many_partitions_are_summed_in_steps(spark):
+    rows = spark.range(40).select(F.col("id").cast("int").alias("part"), F.array(F.col("id").cast("double"), F.lit(1.0)).alias("totals"))
+    assert ae.summed(rows, 40).tolist() == [780.0, 40.0]
+
+
+def test_a_cut_model_equals_a_shorter_fit(spark):
+    rows = spark.range(400).select(*[F.rand(i).alias(f) for i, f in enumerate(FEATURES)], F.lit(1.0).alias("weight"), F.lit(False).alias("is_validation"))
+    rows = rows.withColumn("drift_label", (F.col(FEATURES[0]) + F.rand(99) > 1).cast("int")).checkpoint()
+    long, short = (clf.fit_classifier(rows, max_iter=n, max_depth=3) for n in (8, 3))
+    cut = clf.first_rounds(long, 3)
+    assert cut.getNumTrees == 3
+    scores = lambda model: [r.probability for r in clf.predict(model, rows.withColumn("id", F.col(FEATURES[0])), keep=("id",)).orderBy("id").collect()]
+    assert scores(cut) == scores(short) != scores(long)
+    assert np.allclose(cut.featureImportances.toArray(), short.featureImportances.toArray())
+
+
 def test_ordered_split(spark):
     df = spark.range(103).select(F.expr("date_add(date'2020-01-01', cast(id / 3 as int))").alias("date"), F.concat(F.lit("T"), (F.col("id") % 3).cast("string")).alias("ticker"))
     out = clf.ordered_positions(df, ["date", "ticker"], rows_per_range=10).orderBy("position").collect()
