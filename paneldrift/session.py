@@ -9,7 +9,6 @@ then registered as its checkpoint directory.
 from __future__ import annotations
 
 import io
-import os
 import tempfile
 import uuid
 import zipfile
@@ -37,29 +36,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the shared folder."""
-    base = shared_dir(spark)
-    path = _join(base, "paneldrift", f"{name}-{uuid.uuid4().hex[:12]}")
-    if _is_local_path(path):
-        os.makedirs(_strip_scheme(path), exist_ok=True)
-    return path
-
-
-def _join(base: str, *parts: str) -> str:
-    return "/".join([base.rstrip("/")] + list(parts))
-
-
-def _is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
+    """A fresh folder for one run of a job, under the shared folder; whoever writes to it first creates it."""
+    return f"{shared_dir(spark).rstrip('/')}/paneldrift/{name}-{uuid.uuid4().hex[:12]}"
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
 
-
-def local_path(path: str) -> str | None:
-    """The POSIX path of a local ``path``, or None for a remote file system."""
-    return _strip_scheme(path) if _is_local_path(path) else None
+def _hadoop(spark: SparkSession, path: str) -> tuple:
+    """The file system that ``path`` belongs to, the session's default one if it names none, and the full path."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(hpath)
 
 
 _SHIPPED: set[str] = set()
@@ -69,8 +54,7 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers by adding it as a zipped py-file.
 
     Needed before any Python task (``mapInPandas``) runs code from the package; done once per
-    application. The archive is built in memory and written to a fresh folder under the shared
-    directory, through Hadoop's file system when that directory is not a local path.
+    application. The archive is built in memory and written to a fresh folder under the shared one.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
@@ -81,22 +65,16 @@ def ship_package(spark: SparkSession) -> None:
         for path in sorted(pkg.rglob("*")):
             if path.is_file() and "__pycache__" not in path.parts:
                 zf.write(path, path.relative_to(pkg.parent).as_posix())
-    archive = _join(run_dir(spark, "pyfiles"), "paneldrift.zip")
-    local = local_path(archive)
-    if local is not None:
-        Path(local).write_bytes(buf.getvalue())
-    else:
-        write_file(spark, archive, buf.getvalue())
-    spark.sparkContext.addPyFile(archive)
+    archive = f"{run_dir(spark, 'pyfiles')}/paneldrift.zip"
+    write_file(spark, archive, buf.getvalue())
+    spark.sparkContext.addPyFile(_hadoop(spark, archive)[1].toString())
     _SHIPPED.add(app)
 
 
 def write_file(spark: SparkSession, path: str, data: bytes) -> None:
     """Write one small file, replacing it if it exists, on whatever file system ``path`` names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    fs, full = _hadoop(spark, path)
+    out = fs.create(full, True)
     try:
         out.write(bytearray(data))
     finally:
@@ -105,23 +83,20 @@ def write_file(spark: SparkSession, path: str, data: bytes) -> None:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    fs, full = _hadoop(spark, path)
+    return bool(fs.exists(full))
 
 
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has written itself."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    fs, full = _hadoop(spark, path)
+    fs.delete(full, True)
 
 
 def tables_version(spark: SparkSession, tables_dir: str) -> tuple:
     """Application, folder, and the name, size and time of every file in it: changes when a table does."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(tables_dir)
-    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    fs, root = _hadoop(spark, tables_dir)
+    files = fs.listFiles(root, True)
     found = []
     while files.hasNext():
         f = files.next()
