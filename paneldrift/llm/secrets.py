@@ -1,14 +1,17 @@
 """Secrets in texts, found by reading assignments as a lexer of source and configuration files would.
 
-Every ``name = value``, ``name: value`` or ``"name": "value"`` gives a name and a literal. A name that is
-assigned another name takes over its literal, so that ``a = "..."; password = a`` is seen. A literal counts by how
-sensitive the words of its names are and how little it looks like ordinary text. Three fixed forms
-of credentials are reported as well, whatever surrounds them.
+Lines with an assignment are cut into strings, words, references and signs. ``name = value``, ``name: value``,
+``name: type = value`` and ``"name": "value"`` each give a name and a literal. A name that is assigned another name
+or a reference to one (``$NAME``, ``${NAME}``) takes over its literal, so that ``a = "..."; password = a`` is seen.
+Calls and unknown variables are no literals. A literal counts by how sensitive the words of its names are
+and how little it looks like ordinary text. Three fixed forms of credentials are reported as well,
+whatever surrounds them. All steps take time in proportion to the text, however long its lines and words are.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,8 +31,17 @@ _ASSIGN_HINTS = ("password", "passwd", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_PAIR = re.compile(
-    r"""([A-Za-z_$][\w$.-]*)["']?[ \t]*(?::=|=>|[:=])[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;(){}\[\]<>]++)(?![ \t]*[:=]))""", re.ASCII)
+_TOKEN = re.compile(
+    r"""(?P<string>"(?:[^"\\]|\\.)*+"?|'(?:[^'\\]|\\.)*+'?)"""
+    r"""|(?P<reference>\$\{[\w.-]++\}|\$[A-Za-z_]\w*+)"""
+    r"""|(?P<word>(?:[^\s"'=:,;(){}\[\]<>!]|(?<=[a-z])'(?=[a-z]))++)"""
+    r"""|(?P<assign>:=|=>|=(?![=~])|:)|(?P<sign>[=!<>]=|\S)""", re.ASCII)
+_ASSIGNS = re.compile("[=:]")
+_REFERENCE = re.compile(r"\$\{?([\w.-]+)\}?", re.ASCII)
+#: An unquoted word of these characters alone is a variable.
+_VARIABLE = re.compile(r"[A-Za-z_.]+")
+#: Longer words are no names.
+NAME_CHARACTERS = 200
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 #: How much a word in a name says that its value is secret.
@@ -73,26 +85,72 @@ def literal_score(literal: str) -> float:
     return min(1.0, 0.4 + 0.2 * kinds) * min(1.0, len(set(literal)) / 5)
 
 
+class Token(NamedTuple):
+    kind: str
+    text: str
+    start: int
+
+
+def assignment_lines(text: str) -> Iterator[list[Token]]:
+    """The tokens of each line with a sign of assignment."""
+    at = _ASSIGNS.search(text)
+    while at:
+        begin, end = text.rfind("\n", 0, at.start()) + 1, text.find("\n", at.start())
+        end = len(text) if end < 0 else end
+        yield [Token(m.lastgroup, m[0], m.start()) for m in _TOKEN.finditer(text, begin, end)]
+        at = _ASSIGNS.search(text, end)
+
+
+def value_place(line: list[Token], at: int) -> int:
+    """Where the value of the assignment at ``at`` stands; a type between name and value is passed over."""
+    after = at + 1
+    if line[at].text == ":" and after < len(line) and line[after].kind == "word":
+        end, depth = after + 1, 0
+        while end < min(len(line), after + 12) and (depth or line[end].text in ("[", "<")):
+            depth += (line[end].text in ("[", "<")) - (line[end].text in ("]", ">"))
+            end += 1
+        if end < len(line) and line[end].text == "=":
+            return end + 1
+    return after
+
+
 def named_literals(text: str) -> list[Span]:
     """Literals whose names, or the names that they are passed on to, are sensitive."""
-    if "=" not in text and ":" not in text:
+    low = text.lower()
+    if not _ASSIGNS.search(text) or not any(word in low for word in SENSITIVE):
         return []
     literals: dict[str, tuple[int, int]] = {}
     found = set()
-    for m in _PAIR.finditer(text):
-        quoted = 2 if m[2] is not None else 3 if m[3] is not None else 0
-        span = m.span(quoted) if quoted else literals.get(m[4], m.span(4))
-        if quoted or m[4] in literals:
-            literals[m[1]] = span
-        if name_score(m[1]) * literal_score(text[slice(*span)]) >= SCORE:
-            found.add(Span(*span, "named"))
+    for line in assignment_lines(text):
+        names: list[str] = []
+        for i, sign in enumerate(line[1:-1], 1):
+            name = line[i - 1]
+            if sign.kind != "assign" or name.kind not in ("word", "string") or len(name.text) > NAME_CHARACTERS:
+                continue
+            names.append(name.text.strip("\"'"))
+            at = value_place(line, i)
+            value, after = (line[j] if j < len(line) else Token("", "", 0) for j in (at, at + 1))
+            if after.text == "=" and value.kind == "word":
+                continue  # the value is a name that is assigned the same: a = b = "..."
+            span, inner = None, value.text.strip("\"'") if value.kind == "string" else value.text
+            if reference := _REFERENCE.fullmatch(inner):
+                span = literals.get(reference[1])
+            elif value.kind == "string":
+                span = value.start + 1, value.start + len(value.text) - (value.text[-1] == value.text[0] and len(value.text) > 1)
+            elif value.kind == "word" and after.text not in ("(", "["):
+                span = literals.get(inner) or (None if _VARIABLE.fullmatch(inner) else (value.start, value.start + len(inner)))
+            if span:
+                literals |= dict.fromkeys(names, span)
+                if max(map(name_score, names)) * literal_score(text[slice(*span)]) >= SCORE:
+                    found.add(Span(*span, "named"))
+            names = []
     return sorted(found)
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
     """doc_id and spans (start, end, kind; in characters, end exclusive) of every row, by start, then kind.
 
-    A null text counts as empty. Other columns are not read.
+    A null text counts as empty. Every row has its own result, repeated ones too. Other columns are not read.
     """
     ship_package(docs.sparkSession)
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])
