@@ -5,9 +5,12 @@ of a fixed depth. In a leaf, lines that agree in most places share a template wh
 variable ("Page <*> of <*> printed for <*>"). A template found in many documents is boilerplate: the
 document with the smallest doc_id keeps its lines, all others lose them.
 
-Words with a digit count as variable from the start, except in short lines, which have no variable places. Lines that are then equal are merged, with
-their documents counted, before any leaf is gathered, so a very frequent line is one row there. A leaf
-with many different lines is parsed in parts; equal templates of different parts are one template.
+Words with a digit count as equal from the start, except in short lines, which have no variable places. Lines
+that are then equal are merged before any leaf is gathered, so a very frequent line is one row there.
+
+A leaf with many different lines is parsed in parts, and so are the templates found in it, turn by turn. Each
+turn puts templates together that have the same words in another section of the line, so lines with one
+variable field meet wherever that field is. Once a leaf's templates fit one part, all of them meet.
 """
 
 from __future__ import annotations
@@ -35,8 +38,13 @@ DEPTH = 3
 AGREEMENT = 0.7
 #: Different lines of a leaf that are parsed together.
 PART_LINES = 2000
+#: Sections of a line, after its leading words, by which the templates of a large leaf are put together.
+SECTIONS = 4
 
+#: A place in which the lines of a template differ; it agrees with no word.
 VARIABLE = "<*>"
+#: A word with a digit; all of these agree.
+NUMBER = "<#>"
 _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
@@ -88,18 +96,21 @@ def document_lines(docs: DataFrame, with_text: bool = False) -> DataFrame:
 
 def line_words(content: str) -> list[str]:
     words = re.findall(r"[^ \t-\r]+", content.translate(_LOWER))
-    fixed = [VARIABLE if re.search("[0-9]", w) else w for w in words]
-    return fixed if len(fixed) - fixed.count(VARIABLE) >= MIN_WORDS else words
+    fixed = [NUMBER if re.search("[0-9]", w) else w for w in words]
+    return fixed if len(fixed) - fixed.count(NUMBER) >= MIN_WORDS else words
 
 
 def parse_leaf(lines: list[list[str]]) -> list[str]:
     """The template of each line of one leaf, all of the same number of words.
 
     A line joins the template that it agrees with in most places, if they are enough, and makes the
-    places variable in which they differ; otherwise it begins a template.
+    places variable in which they differ; otherwise it begins a template. Lines may be templates themselves.
     """
+    if len(lines) == 1:
+        return [" ".join(lines[0])]
     words = np.array(lines)
     codes = np.unique(words, return_inverse=True)[1].reshape(words.shape)
+    codes[words == VARIABLE] = -2
     templates, count, joined = np.empty_like(codes), 0, np.empty(len(lines), int)
     for i, line in enumerate(codes):
         same = (templates[:count] == line).mean(1)
@@ -115,36 +126,65 @@ def parse_leaf(lines: list[list[str]]) -> list[str]:
     return [text[t] for t in joined]
 
 
-def _parse_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Templates of lines that arrive sorted by leaf."""
-    leaf, keys, lines = None, [], []
+def _parse_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Templates of lines that arrive sorted by part."""
+    part, keys, lines = None, [], []
 
     def parsed() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(parse_leaf(lines), pa.string())], ["line_key", "template"])
 
     for batch in batches:
-        for of, key, content in zip(*(batch.column(c).to_pylist() for c in ("leaf", "line_key", "content"))):
-            if of != leaf and keys:
+        for of, key, content in zip(*(batch.column(c).to_pylist() for c in ("part", "line_key", "content"))):
+            if of != part and keys:
                 yield parsed()
                 keys, lines = [], []
-            leaf = of
+            part = of
             keys.append(key)
             lines.append(line_words(content))
     if keys:
         yield parsed()
 
 
-def line_templates(lines: DataFrame) -> DataFrame:
-    """line_key and template of every different line (columns leaf, line_key, content)."""
-    distinct = written(lines.sparkSession, lines.groupBy("leaf", "line_key").agg(F.first("content").alias("content")), "lines")
-    parts = distinct.groupBy("leaf").agg(F.ceil(F.count("*") / PART_LINES).alias("parts"))
+def parsed_groups(lines: DataFrame) -> DataFrame:
+    """line_key and template of lines (group, line_key, content), parsed by group in parts of bounded size."""
+    parts = lines.groupBy("group").agg(F.ceil(F.count("*") / PART_LINES).alias("parts"))
     return (
-        distinct.join(parts, "leaf").withColumn("leaf", F.xxhash64("leaf", F.pmod("line_key", "parts")))
-        .select("leaf", "line_key", "content").repartition("leaf").sortWithinPartitions("leaf", "line_key")
-        .mapInArrow(_parse_leaves, "line_key bigint, template string")
+        lines.join(parts, "group").select(F.xxhash64("group", F.pmod("line_key", "parts")).alias("part"), "line_key", "content")
+        .repartition("part").sortWithinPartitions("part", "line_key").mapInArrow(_parse_parts, "line_key bigint, template string")
     )
 
 
+def merged_templates(lines: DataFrame, templates: DataFrame) -> DataFrame:
+    """``templates`` (line_key, template) of large leaves, merged across the parts in which they were found."""
+    spark = lines.sparkSession
+    found = written(spark, lines.select("leaf", "line_key").join(templates, "line_key"), "part-templates")
+    for turn in range(SECTIONS + 1):
+        different = found.select("leaf", F.xxhash64("leaf", "template").alias("line_key"), F.col("template").alias("content")).distinct()
+        different = written(spark, different, "different-templates")
+        words = F.split("content", " ")
+        width = F.greatest(F.ceil((F.size(words) - DEPTH) / SECTIONS), F.lit(1)).cast("int")
+        section = F.slice(words, DEPTH + 1 + turn * width, width)
+        crowded = different.groupBy("leaf").agg((F.count("*") > PART_LINES).alias("crowded"))
+        group = F.when(F.col("crowded"), F.xxhash64("leaf", section)).otherwise(F.col("leaf"))
+        general = parsed_groups(different.join(crowded, "leaf").select(group.alias("group"), "line_key", "content"))
+        general = general.select(F.col("line_key").alias("key"), F.col("template").alias("general"))
+        found = written(spark, found.withColumn("key", F.xxhash64("leaf", "template")).join(general, "key").select(
+            "leaf", "line_key", F.col("general").alias("template")), "merged-templates")
+    return found.select("line_key", "template")
+
+
+def line_templates(lines: DataFrame) -> DataFrame:
+    """line_key and template of every different line (columns leaf, line_key, content)."""
+    spark = lines.sparkSession
+    distinct = written(spark, lines.groupBy("leaf", "line_key").agg(F.first("content").alias("content")), "lines")
+    templates = written(spark, parsed_groups(distinct.withColumnRenamed("leaf", "group")), "templates")
+    large = written(spark, distinct.groupBy("leaf").count().where(F.col("count") > PART_LINES).select("leaf"), "large-leaves")
+    if not large.isEmpty():
+        again = distinct.join(large, "leaf", "left_semi")
+        templates = templates.join(again, "line_key", "left_anti").union(merged_templates(again, templates))
+    return templates.select("line_key", F.replace("template", F.lit(NUMBER), F.lit(VARIABLE)).alias("template"))
+
+
 def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Every line to drop: doc_id, line (from 0), template, documents that have the template.
 
@@ -155,7 +195,7 @@ def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
     slim = written(spark, document_lines(docs), "line-keys")
     # No template is more frequent than its leaf, so only lines of frequent leaves are parsed.
     leaves = written(spark, slim.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"), "leaves")
-    templates = written(spark, line_templates(document_lines(docs, with_text=True).join(leaves, "leaf", "left_semi")), "templates")
+    templates = line_templates(document_lines(docs, with_text=True).join(leaves, "leaf", "left_semi"))
     found = slim.join(templates, "line_key")
     owners = (
         found.select("template", "doc_id").distinct().groupBy("template")

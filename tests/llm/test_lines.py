@@ -1,3 +1,7 @@
+import numpy as np
+import pytest
+
+from paneldrift.llm import lines as line_module
 from paneldrift.llm.lines import drop_repeated_lines, line_dedup, parse_leaf, repeated_lines
 
 from .conftest import ODD, prose
@@ -20,6 +24,23 @@ def test_recurring_templates_go_but_for_the_first(make_docs):
     assert kept[13].text is None and kept[14].text == ""
 
 
+@pytest.mark.parametrize("part", [3, 40])
+def test_parts_of_a_leaf_give_the_same_lines(make_docs, monkeypatch, part):
+    """One leaf holds three notices with a name in different places among many lines that occur once."""
+    rng = np.random.default_rng(3)
+    name = lambda: "".join(rng.choice(list("abcdefgh"), 8))
+    notices = ["this copy was {} to you by the press office", "this copy was made for {} at the request of", "this copy was sent out by our agent in {}"]
+    texts = []
+    for i in range(36):
+        own = " ".join(["this copy was", *(name() for _ in range(7))])
+        texts.append(f"{own}\n{notices[i % 3].format(name())}")
+    docs = make_docs(texts)
+    expected = {(i, 1) for i in range(3, 36)}
+    assert {(r.doc_id, r.line) for r in repeated_lines(docs).collect()} == expected
+    monkeypatch.setattr(line_module, "PART_LINES", part)
+    assert {(r.doc_id, r.line) for r in repeated_lines(docs).collect()} == expected
+
+
 def test_rare_lines_and_repeats_within_a_document_stay(make_docs):
     docs = make_docs(["the same line here again\n" * 50, *[f"shared by nine documents only\n{prose(i)}" for i in range(9)]])
     assert repeated_lines(docs).count() == 0
