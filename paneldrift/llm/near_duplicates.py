@@ -11,6 +11,9 @@
 4. The full sets of each family are compared in parts of bounded size, every pair of a part exactly.
    Families of one part are then done. Larger ones are dealt out twice, which ties their bulk together,
    and the classes that are still outside the bulk are compared with every part of the family.
+5. Where more classes than a part holds are outside the bulk, the family is first split: two sets that
+   share 75 % have one of their rarest shingles in common, so only classes connected by these stay together.
+   Documents that merely share a frequent half fall apart there and are never compared.
 
 Two documents that share 75 % of their shingles have a common band with a probability of 99.998 %.
 """
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paneldrift.llm.graph import components
@@ -170,16 +173,64 @@ def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     root = components(links.join(large, links["a"] == large["doc_id"], "left_semi"))
     large = written(spark, large.join(root, large["doc_id"] == root["node"], "left").select(
         "doc_id", "family", "parts", F.coalesce("root", "doc_id").alias("root")), "large-families")
+    crowded = outside_bulk(large).groupBy("family").count().where(F.col("count") > PART).select("family")
+    crowded = written(spark, crowded, "crowded-families")
+    if not crowded.isEmpty():
+        again = large.join(crowded, "family", "left_semi")
+        split = rare_families(docs, again.select("doc_id", "family"))
+        size = split.groupBy("family").agg(F.ceil(F.count("*") / PART).alias("parts"))
+        split = split.join(size, "family").join(large.select("doc_id", "root"), "doc_id").select(large.columns)
+        large = written(spark, large.join(crowded, "family", "left_anti").unionByName(split), "split-families")
+    return links.union(written(spark, compared(docs, remaining_parts(large)), "rest-links"))
+
+
+def outside_bulk(large: DataFrame) -> DataFrame:
+    """doc_id, family and parts of classes outside their family's largest component (column root)."""
     bulk = large.groupBy("family", "root").count().groupBy("family").agg(F.max_by("root", F.struct("count", "root")).alias("bulk"))
-    outside = large.join(bulk, "family").where("root != bulk").select("doc_id", "family", "parts")
+    return large.join(bulk, "family").where("root != bulk").select("doc_id", "family", "parts")
+
+
+def remaining_parts(large: DataFrame) -> DataFrame:
+    """doc_id and part, so that every class outside a family's bulk shares a part with every class of the family."""
+    outside = outside_bulk(large)
     blocks = outside.groupBy("family").agg(F.ceil(F.count("*") / PART).alias("blocks"))
     series = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
     meets = outside.join(blocks, "family").select(
         "doc_id", "family", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), series("parts").alias("home"))
     hosts = large.join(blocks, "family").select(
         "doc_id", "family", series("blocks").alias("block"), F.pmod(F.xxhash64("doc_id", F.lit(0)), "parts").alias("home"))
-    rest = meets.union(hosts).select("doc_id", F.xxhash64("family", "block", "home").alias("part")).distinct()
-    return links.union(written(spark, compared(docs, rest), "rest-links"))
+    return meets.union(hosts).select("doc_id", F.xxhash64("family", "block", "home").alias("part")).distinct()
+
+
+def rare_families(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """doc_id and family, by shared rare shingles within the families of ``members`` (doc_id, family).
+
+    Shingles are ordered by the classes of the family that have them. If two sets share 75 % of their union,
+    the first quarter of each in that order, and one more, have a shingle in common: no link is lost. Classes
+    that share none of theirs are left out.
+    """
+    def exploded(batches):
+        for batch in batches:
+            for part in slices(batch):
+                hashes, starts = distinct_shingles(part.column("text"))
+                row = pa.array(np.repeat(np.arange(len(part)), np.diff(starts)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(row), part.column("family").take(row), pa.array(signed(hashes))], ["doc_id", "family", "shingle"])
+
+    spark = docs.sparkSession
+    texts = docs.select("doc_id", "text").join(members, "doc_id")
+    kind = {f.name: f.dataType.simpleString() for f in texts.schema}
+    own = texts.select("doc_id", "family", "text").mapInArrow(exploded, f"doc_id {kind['doc_id']}, family {kind['family']}, shingle bigint")
+    own = written(spark, own, "family-shingles")
+    held = own.groupBy("family", "shingle").agg(F.count("*").alias("classes"))
+    of = Window.partitionBy("doc_id")
+    rank = F.row_number().over(of.orderBy("classes", "shingle"))
+    first = own.join(held, ["family", "shingle"]).withColumns({"rank": rank, "size": F.count("*").over(of)})
+    first = first.where(100 * (F.col("rank") - 1) <= (100 - PERCENT) * F.col("size")).where("classes > 1")
+    first = written(spark, first.select("doc_id", "family", "shingle"), "rare-shingles")
+    centres = first.groupBy("family", "shingle").agg(F.min("doc_id").alias("b"))
+    near = first.join(centres, ["family", "shingle"]).select(F.col("doc_id").alias("a"), "b").distinct()
+    return components(near).withColumnsRenamed({"node": "doc_id", "root": "family"})
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -202,9 +253,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, that with the smallest doc_id."""
+    """``docs`` with one document of each group of near-duplicates, that with the smallest doc_id.
+
+    Of rows that share a doc_id one stays, that with the first text. Rows without a doc_id all stay.
+    """
     gone = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    repeated = written(docs.sparkSession, docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    one = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.min_by(F.struct(*docs.columns), F.struct(F.coalesce("text", F.lit("")))).alias("row"))
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(one.select("row.*"))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

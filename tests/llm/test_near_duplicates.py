@@ -56,6 +56,25 @@ def test_a_family_larger_than_a_part_equals_brute_force(make_docs, monkeypatch):
     check(make_docs([edited(base, rng.choice(150, rng.integers(1, 9), False)) for _ in range(60)]))
 
 
+def test_half_alike_documents_are_not_all_compared(make_docs, monkeypatch):
+    """Texts that share half their words are one large family here; only near copies among them meet again."""
+    monkeypatch.setattr(near, "PART", 8)
+    sent, compared = [], near.compared
+    monkeypatch.setattr(near, "compared", lambda docs, parts: sent.append(parts.count()) or compared(docs, parts))
+    common = prose(1, 80, 80)
+    texts = [f"{common} {prose(100 + i, 60, 60)}" for i in range(80)]
+    docs = make_docs(texts + [edited(t, [5]) for t in texts[::8]])
+    links = near.class_links(docs, docs.selectExpr("doc_id", "array(1L) bands"))
+    assert {(r.node, r.root) for r in components(links).collect()} == {pair for i in range(10) for pair in ((8 * i, 8 * i), (80 + i, 8 * i))}
+    assert sent[0] == 180 and sent[1] <= 40
+
+
+def test_rows_that_stand_twice_are_dropped_once(make_docs):
+    docs = make_docs([prose(1), prose(1), None, None, prose(2), prose(3)], ids=[4, 4, 5, 5, 6, 7])
+    kept = near.drop_near_duplicates(docs)
+    assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 6, 7] and kept.columns == docs.columns
+
+
 def test_sketch_agrees_as_often_as_sets_overlap():
     values = mix(np.arange(1, 3001, dtype=np.uint64))
     a, b = values[:2000], values[500:2500]
