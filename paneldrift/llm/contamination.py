@@ -4,8 +4,8 @@ The index is sharded by document: each task stores, for the documents it holds,
 positions of every term that the benchmark uses. A phrase is looked up as search engines do it: the
 posting list of its rarest term gives the candidate places, and the lists of its other terms, shifted
 by their place in the phrase and taken from rare to frequent, are intersected with them. No posting
-is shuffled. The benchmark's phrases go to every task, so their size is that of the benchmark, not
-that of the documents.
+is shuffled. The benchmark's phrases go to every task, in blocks of bounded size: a benchmark larger than
+one block is looked up block by block, and the words that any block hits are united per document.
 
 Phrases are all runs of ten consecutive words of a benchmark text, or the whole text if it is shorter.
 A proximity match has every word of the phrase at most ``SLOP`` places away from where the phrase
@@ -15,6 +15,7 @@ has it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from paneldrift.session import ship_package
 
 PHRASE_WORDS = 10
 SLOP = 2
+#: Characters of benchmark text that the driver and each task hold at once; one longer text is a block of its own.
+BLOCK_CHARS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -57,6 +60,15 @@ def benchmark_phrases(benchmark: DataFrame, width: int = PHRASE_WORDS) -> Phrase
     return Phrases(terms, words, ids, item, number)
 
 
+def benchmark_blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """The benchmark's rows in blocks of about ``BLOCK_CHARS`` characters."""
+    size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = max(1, -(-size // BLOCK_CHARS))
+    if blocks == 1:
+        return [benchmark]
+    return [benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i) for i in range(blocks)]
+
+
 class Postings:
     """Positions of each benchmark term in some documents, laid end to end with gaps between documents."""
 
@@ -94,7 +106,7 @@ class Postings:
 
 
 def text_matches(column: pa.Array, phrases: Phrases, slop: int = 0) -> tuple[np.ndarray, ...]:
-    """Words per text, hit words per text, and every (text, item) with an exact match and with any match."""
+    """Words per text, the text and place of every hit word, and every (text, item) with an exact and with any match."""
     data, starts = text_bytes(column)
     hashes, at, _ = word_hashes(data, starts, ALNUM)
     gap = PHRASE_WORDS + SLOP
@@ -114,50 +126,73 @@ def text_matches(column: pa.Array, phrases: Phrases, slop: int = 0) -> tuple[np.
         if slop:
             begin = postings.matches(phrases.words[p], slop)
             loose += [(t, i) for t in set(np.searchsorted(home, begin + slop, "right") - 1) for i in items]
-    hit = np.concatenate([[0], np.cumsum(np.cumsum(edges) > 0)])
-    return np.diff(at), hit[home + np.diff(at)] - hit[home], set(exact), set(loose)
+    hit = np.flatnonzero(np.cumsum(edges) > 0)
+    text = np.searchsorted(home, hit, "right") - 1
+    return np.diff(at), text, hit - home[text], set(exact), set(loose)
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, slop: int = SLOP) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_words, n_hit (words inside exact matches), items and near_items.
-
-    ``items`` lists the item_ids with an exact match as text, sorted; ``near_items`` those with a proximity
-    match only. A null text has no words. An item without an id counts under an empty one. Other columns
-    are not read.
-    """
-    spark = docs.sparkSession
-    ship_package(spark)
-    phrases = spark.sparkContext.broadcast(benchmark_phrases(benchmark))
+def block_matches(docs: DataFrame, block: DataFrame, slop: int) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text, row_key): doc_id, row_key, n_words, places of hit words, items and near_items."""
+    phrases = docs.sparkSession.sparkContext.broadcast(benchmark_phrases(block))
 
     def search(batches):
         known = phrases.value
         for batch in batches:
             for part in slices(batch):
-                words, hits, exact, loose = text_matches(part.column("text"), known, slop)
+                words, text, place, exact, loose = text_matches(part.column("text"), known, slop)
                 items, near = ([set() for _ in range(len(part))] for _ in range(2))
                 for found, pairs in ((items, exact), (near, loose)):
-                    for text, item in pairs:
-                        found[text].add(known.item_ids[item])
+                    for row, item in pairs:
+                        found[row].add(known.item_ids[item])
+                hits = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(part) + 1)), pa.int32()), pa.array(place, pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(words), pa.array(hits), pa.array([sorted(x) for x in items], pa.list_(pa.string())),
+                    [part.column("doc_id"), part.column("row_key"), pa.array(words), hits, pa.array([sorted(x) for x in items], pa.list_(pa.string())),
                      pa.array([sorted(y - x) for x, y in zip(items, near)], pa.list_(pa.string()))],
-                    ["doc_id", "n_words", "n_hit", "items", "near_items"])
+                    ["doc_id", "row_key", "n_words", "hits", "items", "near_items"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        search, f"doc_id {kind}, n_words bigint, n_hit bigint, items array<string>, near_items array<string>")
+    return docs.select("doc_id", "text", "row_key").mapInArrow(
+        search, f"doc_id {kind}, row_key bigint, n_words bigint, hits array<bigint>, items array<string>, near_items array<string>")
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, slop: int = SLOP) -> DataFrame:
+    """Per row of ``docs``: doc_id, n_words, n_hit (words inside exact matches), items and near_items.
+
+    ``items`` lists the item_ids with an exact match as text, sorted; ``near_items`` those with a proximity
+    match only. A null text has no words. An item without an id counts under an empty one. Other columns
+    are not read.
+    """
+    ship_package(docs.sparkSession)
+    first, *others = benchmark_blocks(benchmark)
+    rows = docs.select("doc_id", "text", (F.xxhash64("doc_id", "text") if others else F.lit(0).cast("bigint")).alias("row_key"))
+    found = block_matches(rows, first, slop)
+    if others:
+        more = reduce(DataFrame.union, [block_matches(rows, block, slop) for block in others])
+        united = lambda name: F.array_distinct(F.flatten(F.collect_set(name))).alias(f"more_{name}")
+        more = more.where("size(items) + size(near_items) > 0").groupBy("row_key").agg(*map(united, ("hits", "items", "near_items")))
+        both = lambda name: F.array_sort(F.array_union(name, F.coalesce(f"more_{name}", F.array())))
+        found = found.join(more, "row_key", "left").select("doc_id", "n_words", *(both(c).alias(c) for c in ("hits", "items", "near_items")))
+        found = found.withColumn("near_items", F.array_except("near_items", "items"))
+    return found.select("doc_id", "n_words", F.size("hits").cast("bigint").alias("n_hit"), "items", "near_items")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, without an exact match of the benchmark."""
     spark = docs.sparkSession
     ship_package(spark)
+    blocks = benchmark_blocks(benchmark)
+    if len(blocks) > 1:
+        key = F.xxhash64("doc_id", "text")
+        rows = docs.select("doc_id", "text", key.alias("row_key"))
+        hit = reduce(DataFrame.union, [block_matches(rows, block, 0).where("size(hits) > 0").select("row_key") for block in blocks])
+        return docs.join(hit, key == hit["row_key"], "left_anti")
     phrases = spark.sparkContext.broadcast(benchmark_phrases(benchmark))
 
     def clean(batches):
         for batch in batches:
             for part in slices(batch):
-                yield part.filter(pa.array(text_matches(part.column("text"), phrases.value)[1] == 0))
+                hits = np.bincount(text_matches(part.column("text"), phrases.value)[1], minlength=len(part))
+                yield part.filter(pa.array(hits == 0))
 
     return docs.mapInArrow(clean, docs.schema)
 

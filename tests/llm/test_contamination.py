@@ -1,5 +1,8 @@
 import re
 
+import pytest
+
+from paneldrift.llm import contamination
 from paneldrift.llm.contamination import benchmark_matches, drop_contaminated
 
 from .conftest import ODD, prose
@@ -22,10 +25,12 @@ def brute_force(text, items):
     return len(own), len(hit), sorted(found)
 
 
-def test_matches_equal_brute_force(spark, make_docs):
+@pytest.mark.parametrize("block", [contamination.BLOCK_CHARS, 150])
+def test_matches_equal_brute_force(spark, make_docs, monkeypatch, block):
+    monkeypatch.setattr(contamination, "BLOCK_CHARS", block)
     items = [(1, prose(1, 30)), (2, "Short, item!"), (10, prose(1, 12)), (3, None), (4, ""), (5, "?!"), (6, prose(2, 10)), (7, "à la carte")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    texts = [prose(1), "a short  ITEM short item", f"{prose(9)} {prose(2, 10)}", prose(3), prose(2, 9), "À LA CARTE à la Carte", *ODD]
+    texts = [prose(1), "a short  ITEM short item", f"{prose(9)} {prose(2, 10)}", prose(3), prose(2, 9), f"{prose(1, 30)} {prose(2, 10)} short item", "À LA CARTE à la Carte", *ODD]
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in benchmark_matches(make_docs(texts), benchmark).collect()}
     assert got == {i: brute_force(t, items) for i, t in enumerate(texts)}
     kept = drop_contaminated(make_docs(texts), benchmark)
