@@ -1,15 +1,24 @@
 """Operators behind the monitoring jobs: live samples, alarms over time, serving skew, restatements.
 
-All take and return DataFrames. Samples that overlap in time or arrive by day are tested against the
-written baseline profile (``operators.calendar_drift``), so the baseline is never copied per sample.
+Samples that arrive by day are tested against the written baseline profile (``operators.calendar_drift``), and
+samples that overlap in time are compared with the baseline range by range, so neither is copied per sample.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paneldrift.operators.cumulative import ROWS_PER_RANGE, in_ranges
+from paneldrift.operators.drift import PSI_BINS, PSI_EPS, psi_term
 from paneldrift.schema import FEATURES, PRICE_FIELDS
+from paneldrift.session import ship_package
+from paneldrift.sources.sinks import staged
 
 TOLERANCE = 1e-6
 LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -20,15 +29,91 @@ def request_features(valid: DataFrame, keep: list[str | Column], features: list[
     return valid.select(*keep, *[F.element_at("features", i + 1).alias(f) for i, f in enumerate(features)])
 
 
-def trailing_windows(dates: DataFrame, length: int) -> DataFrame:
-    """(date, tested_date): each date counts for itself and the ``length - 1`` dates after it.
+def numbered_dates(dates: DataFrame) -> DataFrame:
+    """``dates`` with ``day``, their number in time order from 1.
+
+    They hold one row per trading day, so numbering them in one task stays small at any number of tickers.
+    """
+    return dates.withColumn("day", F.row_number().over(Window.orderBy("date")))
+
+
+def trailing_samples(ranged: DataFrame, days: DataFrame, length: int) -> DataFrame:
+    """Per (feature, range, day): what the sample of the last ``length`` days and the baseline have outside the range.
 
-    ``dates`` holds one row per trading day, so numbering them in one task stays small at any number
-    of tickers.
+    ``before`` and ``base_before`` count values in lower ranges, ``n_current`` and ``n_baseline`` all values; ``lo``
+    and ``hi`` bound both samples together. One row per range and trading day, however many tickers there are.
+    """
+    sums = ranged.groupBy("feature", "range", "day").agg(
+        F.sum("cnt").alias("cnt"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+    cells = sums.select("feature", "range").distinct().crossJoin(days.select("day").union(days.sparkSession.range(1).select(F.lit(0))))
+    whole = Window.partitionBy("feature", "day")
+    lower = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    each = cells.join(sums, ["feature", "range", "day"], "left").select(
+        "feature", "range", "day", F.coalesce(F.sum("cnt").over(lower), F.lit(0)).alias("before"),
+        F.sum("cnt").over(whole).alias("n"), F.min("lo").over(whole).alias("lo"), F.max("hi").over(whole).alias("hi"))
+    last = Window.partitionBy("feature", "range").orderBy("day").rowsBetween(1 - length, 0)
+    tested = each.where("day > 0").select(
+        "feature", "range", "day", F.sum("before").over(last).alias("before"), F.sum("n").over(last).alias("n_current"),
+        F.min("lo").over(last).alias("lo"), F.max("hi").over(last).alias("hi"))
+    base = each.where("day = 0 AND n > 0").select(
+        "feature", "range", F.col("before").alias("base_before"), F.col("n").alias("n_baseline"), F.col("lo").alias("b_lo"), F.col("hi").alias("b_hi"))
+    return tested.join(base, ["feature", "range"]).withColumns({"lo": F.least("lo", "b_lo"), "hi": F.greatest("hi", "b_hi")}).drop("b_lo", "b_hi")
+
+
+def compare_range(rows: pa.Table, days: pa.Table, length: int, bins: int) -> pa.Table:
+    """Of the values in one range: each day's largest ECDF gap, and the values of both samples below every inner edge."""
+    value = rows["value"].to_numpy()
+    order = np.argsort(value, kind="stable")
+    value, day, cnt = value[order], rows["day"].to_numpy()[order], rows["cnt"].to_numpy()[order]
+    base = np.concatenate([[0], np.cumsum(np.where(day == 0, cnt, 0))])
+    first, end = np.searchsorted(value, value), np.searchsorted(value, value, "right")
+    by_day = np.argsort(day, kind="stable")
+    tested, before, n, base_before, n_base, lo, hi = (
+        days[c].to_numpy() for c in ("day", "before", "n_current", "base_before", "n_baseline", "lo", "hi"))
+    begins = np.searchsorted(day[by_day], np.maximum(tested - length + 1, 1))
+    ends = np.searchsorted(day[by_day], tested, "right")
+    cuts = np.searchsorted(value, np.arange(1.0, bins) * ((hi - lo) / bins)[:, None] + lo[:, None])
+    gaps, below = np.zeros(len(tested)), np.zeros(cuts.shape, np.int64)
+    for i in range(len(tested)):
+        at = np.sort(by_day[begins[i] : ends[i]])
+        if len(at):
+            upto = np.concatenate([[0], np.cumsum(cnt[at])])
+            below[i] = upto[np.searchsorted(at, cuts[i])]
+            # Equal values of several days count together, at the last of them.
+            last = np.flatnonzero(np.append(first[at[1:]] != first[at[:-1]], True))
+            current = (before[i] + upto[np.append(0, last + 1)]) / n[i]
+            le, lt = ((base_before[i] + base[x[at[last]]]) / n_base[i] for x in (end, first))
+            gaps[i] = max(np.abs(le - current[1:]).max(), np.abs(lt - current[:-1]).max())
+    same = {c: days[c] for c in ("feature", "day", "n_baseline", "n_current")}
+    counts = {f"{name}{k + 1}": x[:, k] for name, x in (("b", base[cuts]), ("c", below)) for k in range(bins - 1)}
+    return pa.table(same | {"gap": gaps} | counts)
+
+
+def trailing_tests(counts: DataFrame, days: DataFrame, length: int, bins: int = PSI_BINS, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """KS statistic and PSI per (day, feature) of the last ``length`` days' values against the baseline's.
+
+    ``counts`` has (sample, feature, value, cnt), where sample is the number of a day in ``days`` or 0 for the baseline.
+    Every value is shuffled once and not once per sample that it belongs to: a task holds one range of a feature's
+    values and compares all samples in it.
     """
-    numbered = dates.select("date", F.row_number().over(Window.orderBy("date")).alias("n"))
-    reach = numbered.select("date", F.explode(F.sequence(F.col("n"), F.col("n") + length - 1)).alias("n"))
-    return reach.join(numbered.withColumnRenamed("date", "tested_date"), "n").select("date", "tested_date")
+    ship_package(counts.sparkSession)
+    counts = staged(counts.withColumnRenamed("sample", "day"), "day-values")
+    ranged = in_ranges(counts, ["feature", "value"], max(1, -(-counts.count() // rows_per_range)))
+    samples = staged(trailing_samples(ranged, days, length), "trailing-samples")
+    inner = [f"{name}{k}" for name in "bc" for k in range(1, bins)]
+    found = ranged.groupBy("feature", "range").cogroup(samples.groupBy("feature", "range")).applyInArrow(
+        lambda rows, of: compare_range(rows, of, length, bins),
+        "feature string, day int, n_baseline bigint, n_current bigint, gap double, " + ", ".join(f"{c} bigint" for c in inner))
+    sums = found.groupBy("day", "feature").agg(
+        F.first("n_baseline").alias("n_baseline"), F.first("n_current").alias("n_current"), F.max("gap").alias("ks_statistic"),
+        *[F.sum(c).alias(c) for c in inner])
+
+    def shares(name: str, n: str) -> list[Column]:
+        edges = [F.lit(0), *[F.col(f"{name}{k}") for k in range(1, bins)], F.col(n)]
+        return [(high - low) / F.col(n) + F.lit(PSI_EPS) for low, high in zip(edges, edges[1:])]
+
+    psi = reduce(add, map(psi_term, shares("c", "n_current"), shares("b", "n_baseline")))
+    return sums.select("day", "feature", "n_baseline", "n_current", "ks_statistic", psi.alias("psi"))
 
 
 def alarm_delays(daily: DataFrame) -> DataFrame:

@@ -61,6 +61,22 @@ def test_daily_alarms_cover_the_last_twenty_tested_days(spark, small, featured):
         assert np.allclose(row[["mean_ks_statistic", "mean_psi"]].to_numpy(float), means(base, rows))
 
 
+def test_trailing_samples_are_exact_in_any_number_of_ranges(spark):
+    """Values drawn for the test, with many ties within and between days."""
+    random = np.random.default_rng(5)
+    rows = [(int(d), float(v)) for d, v in zip(random.integers(0, 9, 900), random.integers(0, 60, 900) / 7)]
+    counts = spark.createDataFrame(rows, "sample int, value double").groupBy("sample", F.lit("f").alias("feature"), "value").agg(F.count("*").alias("cnt"))
+    days = spark.range(1, 9).select(F.col("id").cast("int").alias("day"))
+    of = lambda low, high: np.array([v for d, v in rows if low <= d <= high])
+    for per_range in (20, 150, 10_000):
+        got = {r["day"]: r for r in monitoring.trailing_tests(counts, days, 3, rows_per_range=per_range).collect()}
+        assert sorted(got) == list(range(1, 9))
+        for day, row in got.items():
+            current = of(max(1, day - 2), day)
+            assert (row["n_baseline"], row["n_current"]) == (len(of(0, 0)), len(current))
+            assert np.allclose([row["ks_statistic"], row["psi"]], [ks(of(0, 0), current), psi(of(0, 0), current)])
+
+
 def test_alarm_delays(spark):
     day = [dt.date(2024, 1, d) for d in range(1, 7)]
     rows = [
