@@ -206,3 +206,11 @@ def test_point_ks_matches_brute_force(spark):
         got = {r["request_id"]: r["ks_score"] for r in scoring.point_ks(req, prof, frequent, rows).collect()}
         assert got.keys() == want.keys()
         assert all(abs(got[i] - want[i]) < 1e-12 for i in want)
+
+
+def test_point_ks_ranks_a_much_asked_cell_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "REQUESTS_AT_ONCE", 7)
+    prof = _profile(spark, range(100))
+    req = spark.createDataFrame([(i, [40.0 if i % 2 else 40.5]) for i in range(60)], "request_id long, features array<double>")
+    got = {r["request_id"]: r["ks_score"] for r in scoring.point_ks(req, prof).collect()}
+    assert got == {i: pytest.approx(0.59) for i in range(60)}
