@@ -214,3 +214,13 @@ def test_point_ks_ranks_a_much_asked_cell_in_parts(spark, monkeypatch):
     req = spark.createDataFrame([(i, [40.0 if i % 2 else 40.5]) for i in range(60)], "request_id long, features array<double>")
     got = {r["request_id"]: r["ks_score"] for r in scoring.point_ks(req, prof).collect()}
     assert got == {i: pytest.approx(0.59) for i in range(60)}
+
+
+def test_point_psi_is_scored_in_batches(spark):
+    prof = _profile(spark, range(11))
+    req = spark.createDataFrame([(i, [i / 2]) for i in range(-1, 22)], "request_id long, features array<double>")
+    scores = scoring.point_psi(req, prof)
+    assert "lambdafunction" not in scores._jdf.queryExecution().toString()
+    psi = {r["request_id"]: r["psi_score"] for r in scores.collect()}
+    assert len({psi[i] for i in range(18)}) == 1 and psi[18] == psi[19] == psi[20] < psi[0]
+    assert psi[-1] == psi[21]
