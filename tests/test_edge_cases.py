@@ -6,10 +6,11 @@ import math
 import random
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paneldrift.functions import windows
+from paneldrift.functions import series, windows
 from paneldrift.operators import classifier
 from paneldrift.operators.calendars import assign_periods, collect_periods, collect_regimes, label_regime
 from paneldrift.operators.scoring import parse_requests
@@ -54,6 +55,19 @@ def test_a_misprint_only_touches_its_own_frames(spark, n):
             assert r["std"] == pytest.approx(statistics.stdev(frame), rel=1e-9)
 
 
+def test_arrays_and_windows_give_the_same_frames(spark):
+    rng = random.Random(5)
+    values = [rng.lognormvariate(3, 2) for _ in range(300)]
+    values[90] = None
+    rows = spark.createDataFrame([("a", i, v) for i, v in enumerate(values)], "ticker string, date int, x double")
+    frames = {f"{kind}{n}": (kind, "x", n) for kind in ("mean", "std") for n in (7, 30, 60)}
+    want = windows.with_full_frames(rows, windows.entity_window(), frames).orderBy("date").toPandas()
+    x = np.array([math.nan if v is None else v for v in values])
+    for name, (kind, _, n) in frames.items():
+        got = {"mean": series.full_mean, "std": series.full_std}[kind](x, n)
+        np.testing.assert_array_equal(got, want[name].to_numpy(dtype=float))
+
+
 def test_positions_are_exact_over_many_ranges(spark):
     rows = spark.range(400_000).select(F.expr("id * 7919 % 400000").alias("key"), F.col("id").cast("string").alias("extra")).repartition(7)
     found = classifier.ordered_positions(rows, ["key"], rows_per_range=20_000)

@@ -20,6 +20,13 @@ def test_panel_stages_pre_aggregate_then_shuffle_by_ticker_once(spark, small):
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text
 
 
+def test_panel_stages_take_no_window_pass_per_frame(spark, small):
+    t = {n: read_table(spark, small, n) for n in ("bars", "sectors", "regimes", "periods")}
+    text = plan_text(panel_stages(t["bars"], t["sectors"], collect_regimes(t["regimes"]), collect_periods(t["periods"])))
+    # The one window left carries the sector forward.
+    assert sum("Window [" in line for line in text.split("\n== Initial Plan ==")[0].split("\n")) == 1
+
+
 def test_lazy_build_equals_materialised_build(spark, small):
     from paneldrift.plans.pipeline import build_from_dir
 
